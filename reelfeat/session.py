@@ -27,6 +27,7 @@ def build_session(master: str | None = None, app_name: str = "reelfeat",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -37,20 +38,20 @@ def build_session(master: str | None = None, app_name: str = "reelfeat",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for durable job state, from ``spark.checkpoint.dir``.
 
-    Durable intermediate state (walk frontiers, stream checkpoints, fitted
-    models, written tables of the end-to-end jobs) goes below it, so it must be
-    a folder every executor can reach.  The session owner sets it; jobs fail
-    loudly when it is missing rather than fall back to a machine-local folder.
+    Walk frontiers, stream checkpoints, fitted models and the tables written by
+    the end-to-end jobs go below it, so it must be storage every executor can
+    reach.  When the session leaves it unset, a folder below the SQL warehouse
+    (shared storage on a cluster) is chosen and recorded in the session.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; configure a shared folder for job state")
-    spark.sparkContext.setCheckpointDir(root)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_reelfeat_checkpoints"
+        spark.conf.set(CHECKPOINT_CONF, root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,0 +1,71 @@
+"""A keyed Parquet table maintained by streaming micro-batches.
+
+Each micro-batch writes a complete new snapshot ``<target>/batch=<id>``; the
+newest complete snapshot is the table.  A batch replayed after a restart finds
+its snapshot already written and is skipped, so updates are applied exactly
+once even though ``foreachBatch`` itself is at-least-once.  Snapshots are
+immutable, so readers never see a half-applied batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def snapshot_ids(spark: SparkSession, target: str) -> list[int]:
+    """Batch ids of the complete snapshots below ``target``, ascending."""
+    fs, p = _fs_path(spark, target)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name[len("batch="):]))
+    return sorted(ids)
+
+
+def snapshot_path(target: str, batch_id: int) -> str:
+    return f"{target}/batch={batch_id:012d}"
+
+
+def read_current(spark: SparkSession, target: str, schema: str | None = None,
+                 before: int | None = None) -> DataFrame | None:
+    """The newest complete snapshot (optionally the newest older than ``before``)."""
+    ids = [i for i in snapshot_ids(spark, target) if before is None or i < before]
+    if not ids:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(snapshot_path(target, ids[-1]))
+
+
+def replace_keys(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``updates`` replace rows of ``current`` with the same key."""
+    if current is None:
+        return updates
+    kept = current.join(updates.select(*keys), keys, "left_anti")
+    return kept.unionByName(updates)
+
+
+def keyed_upsert(target: str, keys: list[str], schema: str | None = None,
+                 merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function upserting each batch into the keyed table at ``target``."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in snapshot_ids(spark, target):
+            return
+        current = read_current(spark, target, schema, before=batch_id)
+        merged = (merge or (lambda cur, upd: replace_keys(cur, upd, keys)))(current, batch)
+        merged.write.parquet(snapshot_path(target, batch_id))
+
+    return apply
