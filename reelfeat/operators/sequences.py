@@ -1,13 +1,18 @@
 """Users' time-ordered liked-item sequences and their adjacent pairs.
 
 A user's sequence is the items of their liked rows ordered by (ts, item),
-repeats kept.  A very active user must not become one giant task, so the
-events are first range-partitioned on (user, ts, item): the sampled range
-bounds split a hot user's history into contiguous *runs* held by different
-partitions.  Work inside a run (ordering, positions, next item) is a window
-over (user, run); runs are stitched together with a small per-run summary
-(length, first and last item), whose window is partitioned by user and holds
-at most one row per partition.
+repeats kept.  A very active user must not become one giant task, so hot
+users (more than ``chunk_rows`` events) are split into *runs*: contiguous
+slices of their time range, as many as their event count needs, each
+expected to hold about ``chunk_rows`` events.  A run is a pure function of the
+row and the user's (count, first ts, last ts), so every recomputation (a
+retried task, a second branch of the same plan) assigns the same run.  Other
+users form a single run.
+
+Work inside a run (ordering, positions, next item) is a window over
+(user, run); runs are stitched together with a small per-run summary
+(length, first and last item), whose window is partitioned by user and
+holds one row per run.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelfeat.operators.joins import join_small
 from reelfeat.operators.ratings import positive_ratings
 
 
@@ -23,19 +29,26 @@ def liked_events(valid: DataFrame, min_rating: float = 3.5) -> DataFrame:
     return positive_ratings(valid, min_rating).select("user_id", "ts", "movie_id")
 
 
-def _runs(events: DataFrame, user: str, ts: str, item: str,
-          partitions: int | None) -> DataFrame:
-    n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (events.select(user, ts, item)
-            .repartitionByRange(n, user, ts, item)
-            .withColumn("run", F.spark_partition_id()))
+CHUNK_ROWS = 1_000_000
 
 
+def _runs(events: DataFrame, user: str, ts: str, item: str, chunk_rows: int) -> DataFrame:
+    """Events with a deterministic ``run`` number (0 for users of at most ``chunk_rows`` events)."""
+    ev = events.select(user, ts, item)
+    hot = (ev.groupBy(user).agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("t0"),
+                                F.max(ts).alias("t1"))
+           .where(F.col("n") > F.lit(chunk_rows))
+           .select(user, "t0", (F.col("t1") - F.col("t0") + 1).alias("span"),
+                   F.ceil(F.col("n") / F.lit(chunk_rows)).alias("runs")))
+    placed = join_small(ev, hot, on=user, how="left")
+    offset = (F.col(ts) - F.col("t0")).cast("double")
+    run = F.floor(offset * F.col("runs") / F.col("span")).cast("int")
+    return placed.select(user, ts, item, F.coalesce(run, F.lit(0)).alias("run"))
 def run_positions(events: DataFrame, user: str = "user_id", ts: str = "ts",
-                  item: str = "movie_id", partitions: int | None = None) -> DataFrame:
+                  item: str = "movie_id", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each event with its run, 1-based position inside the run and the run's next item."""
     w = Window.partitionBy(user, "run").orderBy(ts, item)
-    return (_runs(events, user, ts, item, partitions)
+    return (_runs(events, user, ts, item, chunk_rows)
             .withColumn("run_pos", F.row_number().over(w))
             .withColumn("next_item", F.lead(item).over(w)))
 
@@ -57,13 +70,13 @@ def run_summary(positioned: DataFrame, user: str = "user_id", ts: str = "ts",
 
 
 def adjacent_pairs(events: DataFrame, user: str = "user_id", ts: str = "ts",
-                   item: str = "movie_id", partitions: int | None = None) -> DataFrame:
+                   item: str = "movie_id", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """(user_id, pos, src, dst): every consecutive pair of each user's sequence.
 
     ``pos`` is the 1-based position of ``src``; items are decimal strings.
     Sequences of one item give no pairs; an item following itself gives src = dst.
     """
-    positioned = run_positions(events, user, ts, item, partitions)
+    positioned = run_positions(events, user, ts, item, chunk_rows)
     summary = run_summary(positioned, user, ts, item)
     inner = positioned.where(F.col("next_item").isNotNull())
     offsets = summary.select(user, "run", "offset")
@@ -79,9 +92,9 @@ def adjacent_pairs(events: DataFrame, user: str = "user_id", ts: str = "ts",
 
 
 def transition_pairs(events: DataFrame, user: str = "user_id", ts: str = "ts",
-                     item: str = "movie_id", partitions: int | None = None) -> DataFrame:
+                     item: str = "movie_id", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """(src, dst) of every consecutive pair, without positions (no offset join needed)."""
-    positioned = run_positions(events, user, ts, item, partitions)
+    positioned = run_positions(events, user, ts, item, chunk_rows)
     summary = run_summary(positioned, user, ts, item)
     inner = positioned.where(F.col("next_item").isNotNull()).select(
         F.col(item).cast("string").alias("src"), F.col("next_item").cast("string").alias("dst"))
@@ -92,13 +105,13 @@ def transition_pairs(events: DataFrame, user: str = "user_id", ts: str = "ts",
 
 
 def user_sequences(events: DataFrame, user: str = "user_id", ts: str = "ts",
-                   item: str = "movie_id", partitions: int | None = None) -> DataFrame:
+                   item: str = "movie_id", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """(user_id, sequence array<string>, length): each user's items in (ts, item) order.
 
     Runs are sorted in parallel; the per-user step only concatenates sorted runs.
     Sequences are never cut, so one output row holds a whole history.
     """
-    runs = (_runs(events, user, ts, item, partitions)
+    runs = (_runs(events, user, ts, item, chunk_rows)
             .groupBy(user, "run")
             .agg(F.array_sort(F.collect_list(F.struct(ts, item))).alias("events")))
     joined = (runs.groupBy(user)
