@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfeat.functions import ratings as R
+from reelfeat.sources import durable
 
 FEED_COLUMNS = ["user_id", "movie_id", "rating", "ts", "ingested_at"]
 
@@ -138,29 +139,23 @@ def feed_report(raw: DataFrame) -> DataFrame:
 
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def latest_version(spark: SparkSession, target: str) -> int:
     """Number of the newest complete version of a keyed state table (0 = none)."""
-    k = 0
-    while _exists(spark, f"{target}/v={k + 1:06d}/_SUCCESS"):
-        k += 1
-    return k
+    done = [int(n[2:]) for n in durable.children(spark, target)
+            if n.startswith("v=") and durable.complete_attempt(spark, f"{target}/{n}")]
+    return max(done, default=0)
 
 
 def upsert_latest(spark: SparkSession, target: str, batch_valid: DataFrame) -> DataFrame:
     """Merge a batch of valid rows into the keyed latest-rating table at ``target``.
 
-    Each merge writes a new version folder next to the old one (readers of the
-    old version are never disturbed) and returns the current table.  Merging is
+    Each merge writes a new version next to the old one (readers of the old
+    version are never disturbed) and returns the current table.  Merging is
     commutative and idempotent, so re-running a batch changes nothing.
     """
     k = latest_version(spark, target)
-    current = spark.read.parquet(f"{target}/v={k:06d}") if k else None
+    current = (spark.read.parquet(durable.complete_attempt(spark, f"{target}/v={k:06d}"))
+               if k else None)
     merged = merge_latest(current, batch_valid.select(*LATEST_STATE_COLUMNS))
-    merged.write.parquet(f"{target}/v={k + 1:06d}")
-    return latest_from_state(spark.read.parquet(f"{target}/v={k + 1:06d}"))
+    path = durable.write_once(spark, f"{target}/v={k + 1:06d}", lambda: merged)
+    return latest_from_state(spark.read.parquet(path))

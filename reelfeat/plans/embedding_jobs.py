@@ -14,6 +14,7 @@ from reelfeat.operators import sequences as seq
 from reelfeat.operators import walks as w
 from reelfeat.plans.common import liked
 from reelfeat.session import new_run_dir
+from reelfeat.sources import durable
 from reelfeat.sources.readers import read_embeddings
 
 # The classic job's query movie; IDs are catalogue-specific, so jobs default to
@@ -97,10 +98,9 @@ def item2vec_embeddings_job(spark: SparkSession, folder: str,
 def walk_corpus(spark: SparkSession, folder: str, state_dir: str, n: int = 20000,
                 length: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write the edge table once, then the restartable walk corpus below ``state_dir``."""
-    edges_path = f"{state_dir}/edges"
-    if not w.path_exists(spark, f"{edges_path}/_SUCCESS"):
-        g.edge_weights(seq.transition_pairs(liked(spark, folder))).write.parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
+    edges = spark.read.parquet(durable.write_once(
+        spark, f"{state_dir}/edges",
+        lambda: g.edge_weights(seq.transition_pairs(liked(spark, folder)))))
     return w.random_walks(edges, f"{state_dir}/walks", n, length, seed)
 
 

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelfeat.functions import ratings as R
 from reelfeat.functions.text import split_words
 from reelfeat.operators.ratings import FEED_COLUMNS
-from reelfeat.streaming.keyed_table import keyed_upsert, read_current, snapshot_ids, \
-    snapshot_path
+from reelfeat.sources import durable
+from reelfeat.streaming.keyed_table import keyed_upsert, read_current, snapshot_base, \
+    snapshot_ids
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -155,10 +156,8 @@ def sequence_and_edge_sink(sequences_target: str, edges_target: str):
         edges = (base.unionByName(delta).groupBy("src", "dst")
                  .agg(F.sum("weight").cast("long").alias("weight"))
                  .where(F.col("weight") > 0))
-        if batch_id not in snapshot_ids(spark, sequences_target):
-            seqs.write.parquet(snapshot_path(sequences_target, batch_id))
-        if batch_id not in snapshot_ids(spark, edges_target):
-            edges.write.parquet(snapshot_path(edges_target, batch_id))
+        durable.write_once(spark, snapshot_base(sequences_target, batch_id), lambda: seqs)
+        durable.write_once(spark, snapshot_base(edges_target, batch_id), lambda: edges)
         new_seqs.unpersist()
 
     return apply

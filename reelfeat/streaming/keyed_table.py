@@ -1,7 +1,8 @@
 """A keyed Parquet table maintained by streaming micro-batches.
 
-Each micro-batch writes a complete new snapshot ``<target>/batch=<id>``; the
-newest complete snapshot is the table.  A batch replayed after a restart finds
+Each micro-batch writes a complete new snapshot ``<target>/batch=<id>`` (as a
+write-once step, see :mod:`reelfeat.sources.durable`); the newest complete
+snapshot is the table.  A batch replayed after a restart finds
 its snapshot already written and is skipped, so updates are applied exactly
 once even though ``foreachBatch`` itself is at-least-once.  Snapshots are
 immutable, so readers never see a half-applied batch.
@@ -13,28 +14,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+from reelfeat.sources import durable
 
 
 def snapshot_ids(spark: SparkSession, target: str) -> list[int]:
     """Batch ids of the complete snapshots below ``target``, ascending."""
-    fs, p = _fs_path(spark, target)
-    if not fs.exists(p):
-        return []
     ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+    for name in durable.children(spark, target):
+        if name.startswith("batch=") and durable.complete_attempt(spark, f"{target}/{name}"):
             ids.append(int(name[len("batch="):]))
     return sorted(ids)
 
 
-def snapshot_path(target: str, batch_id: int) -> str:
+def snapshot_base(target: str, batch_id: int) -> str:
     return f"{target}/batch={batch_id:012d}"
 
 
@@ -45,7 +37,7 @@ def read_current(spark: SparkSession, target: str, schema: str | None = None,
     if not ids:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(snapshot_path(target, ids[-1]))
+    return reader.parquet(durable.complete_attempt(spark, snapshot_base(target, ids[-1])))
 
 
 def replace_keys(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -66,6 +58,6 @@ def keyed_upsert(target: str, keys: list[str], schema: str | None = None,
             return
         current = read_current(spark, target, schema, before=batch_id)
         merged = (merge or (lambda cur, upd: replace_keys(cur, upd, keys)))(current, batch)
-        merged.write.parquet(snapshot_path(target, batch_id))
+        durable.write_once(spark, snapshot_base(target, batch_id), lambda: merged)
 
     return apply
