@@ -42,9 +42,13 @@ def numeral_value(c: str | Column) -> Column:
     return F.when(t.rlike(PLAIN_NUMERAL), t.try_cast("double"))
 
 
+# The accepted rating values: 0.5 to 5.0 in half steps.
+HALF_STEPS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
+
+
 def is_half_step(v: Column) -> Column:
     """True for 0.5, 1.0, ..., 5.0."""
-    return v.between(0.5, 5.0) & ((v * 2) == F.floor(v * 2))
+    return v.isin(HALF_STEPS)
 
 
 def rating_value(c: str | Column = "rating") -> Column:

@@ -14,11 +14,14 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` with a side expected to be small.
 
-    The small side is broadcast only when its row count (given, or counted
-    here) is at most ``max_broadcast_rows``; beyond that the join is left to
-    Spark's shuffle join (sort-merge, with adaptive skew splitting), so a side
-    that grows with the data never gets pushed to every executor unchecked.
+    With ``small_rows`` known (a bound or a count the caller already has), the
+    small side is broadcast only when it is at most ``max_broadcast_rows``.
+    Without it, no hint is given and adaptive execution decides from the
+    side's measured size at run time (``spark.sql.adaptive.autoBroadcastJoinThreshold``),
+    falling back to a shuffle join whose skewed partitions it splits.  Either
+    way a side that grows with the data is never broadcast unchecked, and no
+    extra job is run just to size it.
     """
-    n = small.count() if small_rows is None else small_rows
-    right = F.broadcast(small) if n <= max_broadcast_rows else small
-    return big.join(right, on=on, how=how)
+    if small_rows is not None and small_rows <= max_broadcast_rows:
+        return big.join(F.broadcast(small), on=on, how=how)
+    return big.join(small, on=on, how=how)

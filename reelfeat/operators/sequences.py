@@ -43,7 +43,8 @@ def _runs(events: DataFrame, user: str, ts: str, item: str, chunk_rows: int) ->
     placed = join_small(ev, hot, on=user, how="left")
     offset = (F.col(ts) - F.col("t0")).cast("double")
     run = F.floor(offset * F.col("runs") / F.col("span")).cast("int")
-    return placed.select(user, ts, item, F.coalesce(run, F.lit(0)).alias("run"))
+    return placed.select(user, ts, item, F.coalesce(run, F.lit(0)).alias("run"),
+                         F.col("t0").isNotNull().alias("hot"))
 def run_positions(events: DataFrame, user: str = "user_id", ts: str = "ts",
                   item: str = "movie_id", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each event with its run, 1-based position inside the run and the run's next item."""
@@ -55,10 +56,11 @@ def run_positions(events: DataFrame, user: str = "user_id", ts: str = "ts",
 
 def run_summary(positioned: DataFrame, user: str = "user_id", ts: str = "ts",
                 item: str = "movie_id") -> DataFrame:
-    """Per (user, run): length, position offset of the run in the user's sequence,
-    last item, and the first item of the user's next run (null for the last run)."""
+    """Per (user, run) of split users: length, position offset of the run in the
+    user's sequence, last item, and the first item of the user's next run (null
+    for the last run).  Users kept whole need no stitching and are left out."""
     order = F.struct(ts, item)
-    per_run = (positioned.groupBy(user, "run")
+    per_run = (positioned.where(F.col("hot")).groupBy(user, "run")
                .agg(F.count(F.lit(1)).alias("run_len"),
                     F.min_by(item, order).alias("first_item"),
                     F.max_by(item, order).alias("last_item")))
@@ -80,8 +82,8 @@ def adjacent_pairs(events: DataFrame, user: str = "user_id", ts: str = "ts",
     summary = run_summary(positioned, user, ts, item)
     inner = positioned.where(F.col("next_item").isNotNull())
     offsets = summary.select(user, "run", "offset")
-    inner_pairs = inner.join(offsets, [user, "run"]).select(
-        user, (F.col("offset") + F.col("run_pos")).cast("int").alias("pos"),
+    inner_pairs = join_small(inner, offsets, [user, "run"], how="left").select(
+        user, (F.coalesce(F.col("offset"), F.lit(0)) + F.col("run_pos")).cast("int").alias("pos"),
         F.col(item).cast("string").alias("src"),
         F.col("next_item").cast("string").alias("dst"))
     seams = summary.where(F.col("next_first").isNotNull()).select(

@@ -37,14 +37,17 @@ def transition_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_transition_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return g.transition_edges(transition_graph(spark, folder))
+    """Edges with weight, source out-weight and transition probability."""
+    return g.transition_edges(transition_graph(spark, folder).cache())
 
 
 def item_start_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return g.start_distribution(transition_graph(spark, folder))
+    """Each node's share of all transition weight (the walk start distribution)."""
+    return g.start_distribution(transition_graph(spark, folder).cache())
 
 
 def graph_dead_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes reached by an edge that have no outgoing edge."""
     return g.dead_ends(transition_graph(spark, folder))
 
 
