@@ -17,8 +17,8 @@ from reelfeat.session import new_run_dir
 from reelfeat.sources import durable
 from reelfeat.sources.readers import read_embeddings
 
-# The classic job's query movie; IDs are catalogue-specific, so jobs default to
-# the most-liked movie unless a query is given.
+# A movie ID used as the example query; IDs are catalogue-specific, so the jobs
+# default to the most-liked movie unless a query is given.
 QUERY_MOVIE = "592"
 NEIGHBOUR_COUNTS = (20, 10)
 WORD2VEC = dict(dim=10, window=5, partitions=10, min_count=5)

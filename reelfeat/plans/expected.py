@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the deterministic jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the deterministic jobs return.
 
 Each ``sql/<job>.sql`` file is a query over views named after the raw tables
 (ratings, movies, survey_responses, text_lines, embeddings).  A first line
@@ -17,7 +17,7 @@ def _fragment(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().strip()
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     """The complete DuckDB statement for ``job``."""
     text = (SQL_DIR / f"{job}.sql").read_text().strip()
     first, _, rest = text.partition("\n")
@@ -31,5 +31,5 @@ def reference_sql(job: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected-result SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))

@@ -16,6 +16,7 @@ def text_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, count) of every word of the corpus, unordered, nothing written."""
     return ops.word_count(read_text_lines(spark, folder))
 
 
@@ -33,8 +34,10 @@ def word_count_files(spark: SparkSession, path: str, out: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """The ``n`` most frequent words with their rank, ties by word."""
     return ops.top_words(ops.word_count(read_text_lines(spark, folder)), n)
 
 
 def word_count_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """(source, word, count): word counts within each source file."""
     return ops.word_count_by(read_text_lines(spark, folder), "source")
