@@ -13,6 +13,7 @@ from reelfeat.operators import graph as g
 from reelfeat.operators import sequences as seq
 from reelfeat.operators import walks as w
 from reelfeat.plans.common import liked
+from reelfeat.plans.graph_jobs import liked_events
 from reelfeat.session import new_run_dir
 from reelfeat.sources import durable
 from reelfeat.sources.readers import read_embeddings
@@ -34,7 +35,7 @@ def item2vec_vocabulary(spark: SparkSession, folder: str, min_count: int = 5) ->
 
 def fit_item2vec(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
                  partitions: int = WORD2VEC["partitions"]) -> Word2VecModel:
-    sentences = seq.user_sequences(liked(spark, folder)).select("sequence")
+    sentences = seq.user_sequences(liked_events(spark, folder)).select("sequence")
     params = dict(WORD2VEC, partitions=partitions)
     return emb.fit_word2vec(sentences, "sequence", seed=seed, **params)
 
@@ -100,7 +101,7 @@ def walk_corpus(spark: SparkSession, folder: str, state_dir: str, n: int = 20000
     """Write the edge table once, then the restartable walk corpus below ``state_dir``."""
     edges = spark.read.parquet(durable.write_once(
         spark, f"{state_dir}/edges",
-        lambda: g.edge_weights(seq.transition_pairs(liked(spark, folder)))))
+        lambda: g.edge_weights(seq.transition_pairs(liked_events(spark, folder)))))
     return w.random_walks(edges, f"{state_dir}/walks", n, length, seed)
 
 

@@ -14,26 +14,34 @@ from reelfeat.session import new_run_dir
 DEFAULT_SEED = 42
 
 
+def liked_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The narrow (user_id, ts, movie_id) liked-event table, cached because the
+    sequence operators read it in several branches (hot-user sizing, runs,
+    stitching).  Runs are a pure function of each row, so recomputing an
+    evicted or lost block gives identical rows."""
+    return liked(spark, folder).cache()
+
+
 def user_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's liked movies in (ts, movie_id) order, as decimal strings."""
-    return seq.user_sequences(liked(spark, folder))
+    return seq.user_sequences(liked_events(spark, folder))
 
 
 def user_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """Each sequence as a space-joined sentence and the sentence split back into tokens."""
-    s = seq.user_sequences(liked(spark, folder))
+    s = seq.user_sequences(liked_events(spark, folder))
     return (s.select("user_id", seq.sequence_to_text("sequence").alias("sentence"))
             .withColumn("tokens", seq.text_to_sequence("sentence")))
 
 
 def adjacent_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """(user_id, pos, src, dst) of every consecutive pair of every liked sequence."""
-    return seq.adjacent_pairs(liked(spark, folder))
+    return seq.adjacent_pairs(liked_events(spark, folder))
 
 
 def transition_graph(spark: SparkSession, folder: str) -> DataFrame:
     """(src, dst, weight) edges of the liked-movie transition graph."""
-    return g.edge_weights(seq.transition_pairs(liked(spark, folder)))
+    return g.edge_weights(seq.transition_pairs(liked_events(spark, folder)))
 
 
 def item_transition_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +69,7 @@ def random_walk_starts(spark: SparkSession, folder: str, n: int = 20000,
 def random_walk_step(spark: SparkSession, folder: str, copies: int = 10,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Ten walkers on every movie of any sequence, each moved one weighted step."""
-    events = liked(spark, folder).cache()
+    events = liked_events(spark, folder)
     edges = g.edge_weights(seq.transition_pairs(events)).cache()
     nodes = events.select(F.col("movie_id").cast("string").alias("node")).distinct()
     walkers = (nodes.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
