@@ -30,14 +30,28 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def distinct_feed(feed: DataFrame) -> DataFrame:
-    """Drop re-deliveries: a streaming de-duplication over all five columns."""
-    return feed.select(*FEED_COLUMNS).dropDuplicates(FEED_COLUMNS)
+ARRIVAL_DELAY = "1 day"
 
 
-def valid_stream(feed: DataFrame) -> DataFrame:
+def distinct_feed(feed: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
+    """Drop re-deliveries: a streaming de-duplication over all five columns.
+
+    A re-delivery is an exact copy, ``ingested_at`` included, and the feed
+    arrives in ``ingested_at`` order.  A watermark on ``ingested_at`` therefore
+    bounds the de-duplication state to ``arrival_delay`` of arrivals: a copy
+    arriving within the delay meets its original in the state, and a copy
+    arriving later carries an ``ingested_at`` behind the watermark and is
+    dropped as late – which is what a re-delivery should be.  Rows that are
+    late in *rating* time (``ts``) are unaffected.
+    """
+    return (feed.select(*FEED_COLUMNS)
+            .withWatermark("ingested_at", arrival_delay)
+            .dropDuplicates(FEED_COLUMNS))
+
+
+def valid_stream(feed: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
     """Distinct valid rows with the numeric rating in ``value``."""
-    return (distinct_feed(feed).where(R.is_valid_rating_row())
+    return (distinct_feed(feed, arrival_delay).where(R.is_valid_rating_row())
             .withColumn("value", R.rating_value("rating")))
 
 
@@ -54,8 +68,8 @@ def start_ratings_ingest(feed: DataFrame, out: str, quarantine: str, checkpoint:
                          available_now: bool = True) -> list[StreamingQuery]:
     """Append clean typed rows to ``out`` and rejected rows (with reason) to ``quarantine``.
 
-    File sinks with checkpoints are exactly-once; late rows are kept whatever
-    their delay (no watermark bounds the de-duplication).
+    File sinks with checkpoints are exactly-once; rows late in rating time are
+    kept whatever their delay (the de-duplication watermark is on arrival time).
     """
     use_rocksdb_state(feed.sparkSession)
     rows = distinct_feed(feed)
