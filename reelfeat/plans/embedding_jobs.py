@@ -15,7 +15,6 @@ from reelfeat.operators import walks as w
 from reelfeat.plans.common import liked
 from reelfeat.plans.graph_jobs import liked_events
 from reelfeat.session import new_run_dir
-from reelfeat.sources import durable
 from reelfeat.sources.readers import read_embeddings
 
 # A movie ID used as the example query; IDs are catalogue-specific, so the jobs
@@ -98,10 +97,8 @@ def item2vec_embeddings_job(spark: SparkSession, folder: str,
 
 def walk_corpus(spark: SparkSession, folder: str, state_dir: str, n: int = 20000,
                 length: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Write the edge table once, then the restartable walk corpus below ``state_dir``."""
-    edges = spark.read.parquet(durable.write_once(
-        spark, f"{state_dir}/edges",
-        lambda: g.edge_weights(seq.transition_pairs(liked_events(spark, folder)))))
+    """The restartable walk corpus below ``state_dir`` (edge table kept there too)."""
+    edges = g.edge_weights(seq.transition_pairs(liked_events(spark, folder)))
     return w.random_walks(edges, f"{state_dir}/walks", n, length, seed)
 
 
