@@ -15,9 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelfeat.functions import ratings as R
 from reelfeat.functions.text import split_words
 from reelfeat.operators.ratings import FEED_COLUMNS
-from reelfeat.sources import durable
-from reelfeat.streaming.keyed_table import keyed_upsert, read_current, snapshot_base, \
-    snapshot_ids
+from reelfeat.streaming.keyed_table import batch_ids, keyed_upsert, read_current, write_delta
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -141,37 +139,31 @@ def sequence_and_edge_sink(sequences_target: str, edges_target: str):
     """``foreachBatch`` keeping user sequences and the edge table consistent.
 
     Each batch carries the complete new sequences of users whose history
-    changed.  Their old sequences' pairs are subtracted from the edge weights
-    and the new pairs added, so a late row that lands mid-sequence replaces the
-    pair it splits.  Both tables are written as snapshots of the same batch id;
-    a replayed batch is skipped.
+    changed; they are the batch's delta of the sequence table (newest wins).
+    Their old sequences' pairs count -1 and the new pairs +1 in the batch's
+    delta of the edge table (weights add up), so a late row that lands
+    mid-sequence replaces the pair it splits.  Both deltas carry the same
+    batch id; a replayed batch whose two deltas exist is skipped.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = (batch_id in snapshot_ids(spark, sequences_target)
-                and batch_id in snapshot_ids(spark, edges_target))
+        done = (batch_id in batch_ids(spark, sequences_target)
+                and batch_id in batch_ids(spark, edges_target))
         if done:
             return
         new_seqs = _sequence_rows(batch).cache()
         old_seqs = read_current(spark, sequences_target, SEQUENCE_SCHEMA, before=batch_id)
-        old_edges = read_current(spark, edges_target, EDGE_SCHEMA, before=batch_id)
         added = _pairs_of(new_seqs).withColumn("w", F.lit(1))
         if old_seqs is not None:
             touched = old_seqs.join(new_seqs.select("user_id"), "user_id", "left_semi")
-            removed = _pairs_of(touched).withColumn("w", F.lit(-1))
-            delta = added.unionByName(removed)
-            kept = old_seqs.join(new_seqs.select("user_id"), "user_id", "left_anti")
-            seqs = kept.unionByName(new_seqs)
+            delta = added.unionByName(_pairs_of(touched).withColumn("w", F.lit(-1)))
         else:
-            delta, seqs = added, new_seqs
-        delta = delta.groupBy("src", "dst").agg(F.sum("w").alias("weight"))
-        base = old_edges if old_edges is not None else spark.createDataFrame([], EDGE_SCHEMA)
-        edges = (base.unionByName(delta).groupBy("src", "dst")
-                 .agg(F.sum("weight").cast("long").alias("weight"))
-                 .where(F.col("weight") > 0))
-        durable.write_once(spark, snapshot_base(sequences_target, batch_id), lambda: seqs)
-        durable.write_once(spark, snapshot_base(edges_target, batch_id), lambda: edges)
+            delta = added
+        delta = (delta.groupBy("src", "dst").agg(F.sum("w").cast("long").alias("weight"))
+                 .where(F.col("weight") != 0))
+        write_delta(spark, sequences_target, ["user_id"], batch_id, new_seqs)
+        write_delta(spark, edges_target, ["src", "dst"], batch_id, delta, mode="sum")
         new_seqs.unpersist()
 
     return apply

@@ -1,63 +1,139 @@
-"""A keyed Parquet table maintained by streaming micro-batches.
-
-Each micro-batch writes a complete new snapshot ``<target>/batch=<id>`` (as a
-write-once step, see :mod:`reelfeat.sources.durable`); the newest complete
-snapshot is the table.  A batch replayed after a restart finds
-its snapshot already written and is skipped, so updates are applied exactly
-once even though ``foreachBatch`` itself is at-least-once.  Snapshots are
-immutable, so readers never see a half-applied batch.
+"""A keyed Parquet table maintained by streaming micro-batches, kept as a log of deltas.
+
+Layout below ``target``:
+
+* ``_layout.json`` – the key columns and how deltas combine;
+* ``batch=<id>`` – the rows micro-batch ``<id>`` changed, tagged with ``_batch``;
+* ``base=<id>`` – the combined table as of batch ``<id>`` (a compaction).
+
+A micro-batch writes only the rows it changed, so its cost grows with the
+batch, not with the table.  Reading combines the newest base with the deltas
+after it.  Two ways of combining are supported:
+
+* ``last`` – per key, the row of the newest batch wins (latest values,
+  running aggregates, whole replaced sequences);
+* ``sum`` – per key, the value columns are added and keys whose values all
+  add up to zero are dropped (signed weight changes of an edge table).
+
+Every ``compact_every`` deltas the combined table is written as a new base,
+which bounds the number of deltas a reader combines.  Deltas and bases are
+write-once steps (see :mod:`reelfeat.sources.durable`): a batch replayed after a
+restart finds its delta written and is skipped, so updates apply exactly once
+although ``foreachBatch`` is at-least-once, and readers never see a half-applied
+batch.  Deltas older than the newest base are no longer read; expiring them is
+left to the table's owner.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelfeat.sources import durable
 
+COMPACT_EVERY = 8
+MODES = ("last", "sum")
 
-def snapshot_ids(spark: SparkSession, target: str) -> list[int]:
-    """Batch ids of the complete snapshots below ``target``, ascending."""
-    ids = []
-    for name in durable.children(spark, target):
-        if name.startswith("batch=") and durable.complete_attempt(spark, f"{target}/{name}"):
-            ids.append(int(name[len("batch="):]))
-    return sorted(ids)
 
+def _layout_path(target: str) -> str:
+    return f"{target}/_layout.json"
 
-def snapshot_base(target: str, batch_id: int) -> str:
-    return f"{target}/batch={batch_id:012d}"
 
+def ensure_layout(spark: SparkSession, target: str, keys: list[str], mode: str) -> None:
+    """Record the table's keys and combine mode; refuse a different existing layout."""
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+    wanted = {"keys": list(keys), "mode": mode}
+    durable.write_text_once(spark, _layout_path(target), json.dumps(wanted))
+    found = layout(spark, target)
+    if found != wanted:
+        raise ValueError(f"keyed table {target} has layout {found}, not {wanted}")
+
+
+def layout(spark: SparkSession, target: str) -> dict | None:
+    text = durable.read_text(spark, _layout_path(target))
+    return None if text is None else json.loads(text)
+
+
+def _ids(spark: SparkSession, target: str, kind: str) -> list[int]:
+    prefix = f"{kind}="
+    return sorted(int(name[len(prefix):]) for name in durable.children(spark, target)
+                  if name.startswith(prefix)
+                  and durable.complete_attempt(spark, f"{target}/{name}"))
 
-def read_current(spark: SparkSession, target: str, schema: str | None = None,
-                 before: int | None = None) -> DataFrame | None:
-    """The newest complete snapshot (optionally the newest older than ``before``)."""
-    ids = [i for i in snapshot_ids(spark, target) if before is None or i < before]
-    if not ids:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(durable.complete_attempt(spark, snapshot_base(target, ids[-1])))
 
+def batch_ids(spark: SparkSession, target: str) -> list[int]:
+    """Ids of the micro-batches whose delta is completely written, ascending."""
+    return _ids(spark, target, "batch")
 
-def replace_keys(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``current`` with the same key."""
-    if current is None:
-        return updates
-    kept = current.join(updates.select(*keys), keys, "left_anti")
-    return kept.unionByName(updates)
 
+def _folder(target: str, kind: str, batch_id: int) -> str:
+    return f"{target}/{kind}={batch_id:012d}"
 
-def keyed_upsert(target: str, keys: list[str], schema: str | None = None,
-                 merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function upserting each batch into the keyed table at ``target``."""
+
+def _combine(rows: DataFrame, keys: list[str], mode: str, columns: list[str]) -> DataFrame:
+    values = [c for c in columns if c not in keys]
+    if mode == "last":
+        newest = F.max_by(F.struct(*values), F.col("_batch")).alias("_row")
+        return rows.groupBy(*keys).agg(newest).select(
+            *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in columns])
+    summed = rows.groupBy(*keys).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c)
+                                       for c in values])
+    nonzero = F.lit(False)
+    for c in values:
+        nonzero = nonzero | (F.col(c) != 0)
+    return summed.where(nonzero).select(*columns)
+
+
+def read_current(spark: SparkSession, target: str, schema: str | None = None,
+                 before: int | None = None) -> DataFrame | None:
+    """The table as of its newest batch (or the newest batch older than ``before``)."""
+    spec = layout(spark, target)
+    if spec is None:
+        return None
+    keep = (lambda i: True) if before is None else (lambda i: i < before)
+    bases = [i for i in _ids(spark, target, "base") if keep(i)]
+    start = bases[-1] if bases else -1
+    deltas = [i for i in batch_ids(spark, target) if keep(i) and i > start]
+    paths = ([durable.complete_attempt(spark, _folder(target, "base", start))] if bases else [])
+    paths += [durable.complete_attempt(spark, _folder(target, "batch", i)) for i in deltas]
+    if not paths:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(f"{schema}, _batch bigint")
+    rows = reader.parquet(*paths)
+    columns = [c for c in rows.columns if c != "_batch"]
+    if len(paths) == 1 and bases:
+        return rows.select(*columns)
+    return _combine(rows, spec["keys"], spec["mode"], columns)
+
+
+def write_delta(spark: SparkSession, target: str, keys: list[str], batch_id: int,
+                rows: DataFrame, mode: str = "last",
+                compact_every: int = COMPACT_EVERY) -> None:
+    """Write batch ``batch_id``'s changed rows, then compact when deltas have piled up."""
+    ensure_layout(spark, target, keys, mode)
+    durable.write_once(spark, _folder(target, "batch", batch_id),
+                       lambda: rows.withColumn("_batch", F.lit(batch_id).cast("long")))
+    bases = [i for i in _ids(spark, target, "base") if i <= batch_id]
+    pending = [i for i in batch_ids(spark, target)
+               if i <= batch_id and (not bases or i > bases[-1])]
+    if len(pending) >= compact_every:
+        durable.write_once(
+            spark, _folder(target, "base", batch_id),
+            lambda: read_current(spark, target, before=batch_id + 1)
+            .withColumn("_batch", F.lit(batch_id).cast("long")))
+
+
+def keyed_upsert(target: str, keys: list[str], mode: str = "last",
+                 compact_every: int = COMPACT_EVERY):
+    """A ``foreachBatch`` function writing each batch as a delta of the keyed table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in snapshot_ids(spark, target):
+        if batch_id in batch_ids(spark, target):
             return
-        current = read_current(spark, target, schema, before=batch_id)
-        merged = (merge or (lambda cur, upd: replace_keys(cur, upd, keys)))(current, batch)
-        durable.write_once(spark, snapshot_base(target, batch_id), lambda: merged)
+        write_delta(spark, target, keys, batch_id, batch, mode, compact_every)
 
     return apply

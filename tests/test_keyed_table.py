@@ -1,0 +1,63 @@
+"""The delta-log keyed table: newest-wins and additive combining, compaction and replay."""
+
+import subprocess
+
+import pytest
+
+from reelfeat.streaming import keyed_table as kt
+
+
+def fresh_dir() -> str:
+    return subprocess.check_output(["mktemp", "-d", "/tmp/run-XXXXXX"], text=True).strip()
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_newest_row_wins_across_compactions(spark):
+    target = f"{fresh_dir()}/latest"
+    schema = "user_id bigint, movie_id bigint, rating double"
+    batches = [
+        [(1, 10, 4.0), (2, 10, 3.0)],
+        [(1, 10, 5.0)],
+        [(3, 30, 1.0)],
+        [(2, 10, 2.5), (3, 30, 1.5)],
+        [(4, 40, 4.5)],
+    ]
+    expected = {}
+    for i, batch in enumerate(batches):
+        kt.write_delta(spark, target, ["user_id", "movie_id"], i,
+                       spark.createDataFrame(batch, schema), compact_every=2)
+        expected.update({(u, m): (u, m, r) for u, m, r in batch})
+        got = kt.read_current(spark, target)
+        assert rows(got) == sorted(expected.values())
+        assert got.columns == ["user_id", "movie_id", "rating"]
+    assert kt._ids(spark, target, "base") == [1, 3]
+    # the table as of an older batch
+    assert rows(kt.read_current(spark, target, before=2)) == [(1, 10, 5.0), (2, 10, 3.0)]
+
+
+def test_signed_weights_add_up_and_zero_keys_vanish(spark):
+    target = f"{fresh_dir()}/edges"
+    schema = "src string, dst string, weight bigint"
+    kt.write_delta(spark, target, ["src", "dst"], 0,
+                   spark.createDataFrame([("a", "b", 2), ("b", "c", 1)], schema), "sum", 3)
+    kt.write_delta(spark, target, ["src", "dst"], 1,
+                   spark.createDataFrame([("b", "c", -1), ("a", "c", 1)], schema), "sum", 3)
+    kt.write_delta(spark, target, ["src", "dst"], 2,
+                   spark.createDataFrame([("a", "b", 1)], schema), "sum", 3)
+    assert kt._ids(spark, target, "base") == [2]
+    assert rows(kt.read_current(spark, target, schema)) == [("a", "b", 3), ("a", "c", 1)]
+
+
+def test_replayed_batch_is_skipped_and_layout_is_kept(spark):
+    target = f"{fresh_dir()}/counts"
+    schema = "word string, count bigint"
+    upsert = kt.keyed_upsert(target, ["word"])
+    upsert(spark.createDataFrame([("x", 1)], schema), 0)
+    upsert(spark.createDataFrame([("x", 99)], schema), 0)  # a replay of batch 0
+    assert rows(kt.read_current(spark, target)) == [("x", 1)]
+    with pytest.raises(ValueError):
+        kt.write_delta(spark, target, ["other"], 1, spark.createDataFrame([("y", 1)], schema))
+    assert kt.read_current(spark, f"{fresh_dir()}/absent") is None
