@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reelfeat.functions import ratings as R
 from reelfeat.functions.text import split_words
 from reelfeat.operators.ratings import FEED_COLUMNS
-from reelfeat.streaming.keyed_table import batch_ids, keyed_upsert, read_current, write_delta
+from reelfeat.streaming.keyed_table import append_batch, batch_ids, keyed_upsert, read_current, \
+    write_delta
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -62,20 +63,37 @@ def _start(df: DataFrame, checkpoint: str, mode: str, available_now: bool, **sin
     return w.format(sink.get("format", "parquet")).start(sink["path"])
 
 
+CLEAN_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, ingested_at timestamp"
+
+
 def start_ratings_ingest(feed: DataFrame, out: str, quarantine: str, checkpoint: str,
-                         available_now: bool = True) -> list[StreamingQuery]:
+                         available_now: bool = True) -> StreamingQuery:
     """Append clean typed rows to ``out`` and rejected rows (with reason) to ``quarantine``.
 
-    File sinks with checkpoints are exactly-once; rows late in rating time are
-    kept whatever their delay (the de-duplication watermark is on arrival time).
+    One query de-duplicates the feed, so the de-duplication state and the
+    input are held and read once for both outputs.  Each micro-batch appends
+    both its parts as write-once folders named by its id (read them with
+    :func:`reelfeat.streaming.keyed_table.read_appended`); a batch replayed after
+    a restart adds nothing twice.  Rows late in rating time are kept whatever
+    their delay (the de-duplication watermark is on arrival time).
     """
     use_rocksdb_state(feed.sparkSession)
-    rows = distinct_feed(feed)
-    clean = rows.where(R.is_valid_rating_row()).select(
-        "user_id", "movie_id", R.rating_value("rating").alias("rating"), "ts", "ingested_at")
-    rejected = rows.withColumn("reason", R.rejection_reason()).where(F.col("reason").isNotNull())
-    return [_start(clean, f"{checkpoint}/clean", "append", available_now, path=out),
-            _start(rejected, f"{checkpoint}/quarantine", "append", available_now, path=quarantine)]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in batch_ids(spark, out) and batch_id in batch_ids(spark, quarantine):
+            return
+        rows = batch.persist()
+        clean = rows.where(R.is_valid_rating_row()).select(
+            "user_id", "movie_id", R.rating_value("rating").alias("rating"), "ts", "ingested_at")
+        rejected = (rows.withColumn("reason", R.rejection_reason())
+                    .where(F.col("reason").isNotNull()))
+        append_batch(spark, out, batch_id, clean)
+        append_batch(spark, quarantine, batch_id, rejected)
+        rows.unpersist()
+
+    return _start(distinct_feed(feed), checkpoint, "append", available_now,
+                  foreach_batch=apply)
 
 
 def start_latest_ratings(feed: DataFrame, target: str, checkpoint: str,

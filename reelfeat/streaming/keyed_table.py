@@ -137,3 +137,18 @@ def keyed_upsert(target: str, keys: list[str], mode: str = "last",
         write_delta(spark, target, keys, batch_id, batch, mode, compact_every)
 
     return apply
+
+
+def append_batch(spark: SparkSession, target: str, batch_id: int, rows: DataFrame) -> None:
+    """Append micro-batch ``batch_id``'s rows to the append-only table at ``target`` once."""
+    durable.write_once(spark, _folder(target, "batch", batch_id), lambda: rows)
+
+
+def read_appended(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame | None:
+    """All completely written batches of an append-only table (empty or None when none)."""
+    paths = [durable.complete_attempt(spark, _folder(target, "batch", i))
+             for i in batch_ids(spark, target)]
+    if not paths:
+        return None if schema is None else spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)

@@ -5,7 +5,7 @@ import subprocess
 
 from reelfeat.sources import schemas
 from reelfeat.streaming import jobs as stream
-from reelfeat.streaming.keyed_table import read_current
+from reelfeat.streaming.keyed_table import read_appended, read_current
 from reelfeat.streaming.sources import rating_feed_stream
 
 T0 = dt.datetime(2024, 1, 1)
@@ -31,9 +31,9 @@ def test_redeliveries_count_once_and_late_ratings_stay(spark):
     feed = rating_feed_stream(spark, f"{run}/feed")
     stream.run_until_done(stream.start_ratings_ingest(
         feed, f"{run}/clean", f"{run}/quarantine", f"{run}/ckpt"))
-    clean = sorted(tuple(r) for r in spark.read.parquet(f"{run}/clean").collect())
+    clean = sorted(tuple(r) for r in read_appended(spark, f"{run}/clean").collect())
     assert clean == [(1, 10, 4.0, 1_700_000_000, T0), (1, 20, 3.5, 1_600_000_000, late_rating[4])]
-    bad = [r["reason"] for r in spark.read.parquet(f"{run}/quarantine").collect()]
+    bad = [r["reason"] for r in read_appended(spark, f"{run}/quarantine").collect()]
     assert bad == ["bad_rating"]
 
 
