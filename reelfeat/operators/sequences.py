@@ -3,11 +3,11 @@
 A user's sequence is the items of their liked rows ordered by (ts, item),
 repeats kept.  A very active user must not become one giant task, so hot
 users (more than ``chunk_rows`` events) are split into *runs*: contiguous
-slices of their time range, as many as their event count needs, each
-expected to hold about ``chunk_rows`` events.  A run is a pure function of the
-row and the user's (count, first ts, last ts), so every recomputation (a
-retried task, a second branch of the same plan) assigns the same run.  Other
-users form a single run.
+slices of their time range holding about ``chunk_rows`` events each, cut
+where the events are (from an exact histogram of fine time buckets).  A run
+is a pure function of the row and exact per-user aggregates, so every
+recomputation (a retried task, a second branch of the same plan) assigns the
+same run.  Other users form a single run.
 
 Work inside a run (ordering, positions, next item) is a window over
 (user, run); runs are stitched together with a small per-run summary
@@ -30,21 +30,62 @@ def liked_events(valid: DataFrame, min_rating: float = 3.5) -> DataFrame:
 
 
 CHUNK_ROWS = 1_000_000
+# Fine time buckets per expected run, and sub-buckets of a fine bucket that
+# alone holds more than a run's events: runs are filled from a histogram of
+# these, so a burst of activity spreads over several runs.
+FINE_PER_RUN = 16
+SUB_PER_FINE = 64
 
 
 def _runs(events: DataFrame, user: str, ts: str, item: str, chunk_rows: int) -> DataFrame:
-    """Events with a deterministic ``run`` number (0 for users of at most ``chunk_rows`` events)."""
+    """Events with a deterministic ``run`` number (0 for users of at most ``chunk_rows`` events).
+
+    A hot user's time range is cut into ``FINE_PER_RUN`` fine buckets per
+    expected run, and every fine bucket holding more than ``chunk_rows``
+    events into ``SUB_PER_FINE`` sub-buckets.  The exact event count of each
+    (bucket, sub-bucket) gives, through a running sum over the user's
+    histogram, the run it falls in (the running count before it divided by
+    ``chunk_rows``).  Runs therefore follow where the events are, not the
+    clock; only a single sub-bucket holding many events (e.g. one second)
+    stays in one run.  The histogram has at most about
+    ``FINE_PER_RUN + SUB_PER_FINE`` rows per run.
+    """
     ev = events.select(user, ts, item)
     hot = (ev.groupBy(user).agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("t0"),
                                 F.max(ts).alias("t1"))
            .where(F.col("n") > F.lit(chunk_rows))
            .select(user, "t0", (F.col("t1") - F.col("t0") + 1).alias("span"),
-                   F.ceil(F.col("n") / F.lit(chunk_rows)).alias("runs")))
-    placed = join_small(ev, hot, on=user, how="left")
-    offset = (F.col(ts) - F.col("t0")).cast("double")
-    run = F.floor(offset * F.col("runs") / F.col("span")).cast("int")
-    return placed.select(user, ts, item, F.coalesce(run, F.lit(0)).alias("run"),
-                         F.col("t0").isNotNull().alias("hot"))
+                   (F.ceil(F.col("n") / F.lit(chunk_rows)) * F.lit(FINE_PER_RUN)).alias("fines")))
+    # One small job sizes the hot-user table: without hot users every event
+    # is in run 0 and the plan stays a single pass; otherwise the count
+    # decides whether the table is broadcast.
+    n_hot = hot.count()
+    if n_hot == 0:
+        return ev.select(user, ts, item, F.lit(0).alias("run"), F.lit(False).alias("hot"))
+    placed = join_small(ev, hot, on=user, how="left", small_rows=n_hot)
+    # integer arithmetic: scaled = offset * fines, bucket = scaled div span
+    scaled = (F.col(ts) - F.col("t0")).cast("long") * F.col("fines").cast("long")
+    hot_ev = (placed.where(F.col("t0").isNotNull())
+              .withColumn("fine", F.floor(scaled / F.col("span")).cast("long"))
+              .withColumn("sub", F.floor((scaled - F.col("fine") * F.col("span"))
+                                         * F.lit(SUB_PER_FINE) / F.col("span")).cast("long")))
+    dense = (hot_ev.groupBy(user, "fine").agg(F.count(F.lit(1)).alias("c"))
+             .where(F.col("c") > F.lit(chunk_rows)).select(user, "fine", F.lit(True).alias("dense")))
+    keyed = (join_small(hot_ev, dense, [user, "fine"], how="left")
+             .withColumn("sub", F.when(F.col("dense"), F.col("sub")).otherwise(F.lit(0))))
+    before = (Window.partitionBy(user).orderBy("fine", "sub")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    bucket_runs = (keyed.groupBy(user, "fine", "sub").agg(F.count(F.lit(1)).alias("c"))
+                   .withColumn("run", F.floor(F.coalesce(F.sum("c").over(before), F.lit(0))
+                                              / F.lit(chunk_rows)).cast("int"))
+                   .select(user, "fine", "sub", "run"))
+    hot_runs = join_small(keyed, bucket_runs, [user, "fine", "sub"], how="left").select(
+        user, ts, item, "run", F.lit(True).alias("hot"))
+    cold = placed.where(F.col("t0").isNull()).select(
+        user, ts, item, F.lit(0).alias("run"), F.lit(False).alias("hot"))
+    return cold.unionByName(hot_runs)
+
+
 def run_positions(events: DataFrame, user: str = "user_id", ts: str = "ts",
                   item: str = "movie_id", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each event with its run, 1-based position inside the run and the run's next item."""

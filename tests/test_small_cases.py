@@ -71,6 +71,22 @@ def test_hot_user_split_matches_single_run(spark):
     assert seq_whole == seq_split and len(seq_split) == 500
 
 
+def test_hot_user_burst_spreads_over_runs(spark):
+    # Invented heavy user: 400 events within one day and 100 spread over a year.
+    burst = [(7, 100 + i % 9, "4.0", 1_600_000_000 + i * 200, T0) for i in range(400)]
+    spread = [(7, 200 + i % 7, "4.5", 1_600_000_000 + i * 315_000, T0) for i in range(100)]
+    feed = spark.createDataFrame(burst + spread, schemas.RATINGS)
+    liked = sequences.liked_events(ratings.valid_ratings(feed))
+    sizes = [r["count"] for r in sequences._runs(liked, "user_id", "ts", "movie_id", 50)
+             .groupBy("run").count().collect()]
+    assert sum(sizes) == 500 and len(sizes) >= 8 and max(sizes) <= 100
+    assert (sequences.user_sequences(liked, chunk_rows=50).first()["sequence"]
+            == sequences.user_sequences(liked).first()["sequence"])
+    whole = [tuple(r) for r in sequences.adjacent_pairs(liked).orderBy("pos").collect()]
+    split = [tuple(r) for r in sequences.adjacent_pairs(liked, chunk_rows=50).orderBy("pos").collect()]
+    assert whole == split and len(whole) == 499
+
+
 def test_validation_reasons(spark):
     # Invented feed rows covering each rejection reason and the accepted spellings.
     cases = [(None, "4.0", 1, "no_movie"), (5, "4.0", None, "no_time"), (5, None, 1, "no_rating"),
