@@ -125,17 +125,20 @@ def hashes(block: Block, words: Words, lower: bool = False, seed: int = 0) -> np
     return mix(whole + (words.ends - words.starts).astype(np.uint64), seed)
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                seed: int = 0) -> np.ndarray:
+    """Hash of every run ``values[start:end]``: equal runs are equal wherever they stand."""
+    base = (0xD1342543DE82EF95 + 2 * seed) & 0xFFFFFFFFFFFFFFFF | 1
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers(base, len(values)), out=sums[1:])
+    total = (sums[ends] - sums[starts]) * _powers(pow(base, -1, 1 << 64), len(values) + 1)[starts]
+    return mix(total + (ends - starts).astype(np.uint64), seed)
+
+
 def grams(values: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     """Hash of every run of ``length`` consecutive values (across documents too)."""
-    n = len(values) - length + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.uint64)
-    base = (0xD1342543DE82EF95 + 2 * seed) & 0xFFFFFFFFFFFFFFFF | 1
-    out = np.zeros(n, dtype=np.uint64)
-    for i in range(length):
-        out *= _U(base)
-        out += values[i:n + i]
-    return mix(out, seed)
+    starts = np.arange(max(0, len(values) - length + 1))
+    return span_hashes(values, starts, starts + length, seed)
 
 
 def signed(values: np.ndarray) -> np.ndarray:
