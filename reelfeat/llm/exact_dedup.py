@@ -135,6 +135,16 @@ def halves(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs.where(earlier), docs.where(~earlier)
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`deduplicate` keeps, one for each text; all columns."""
+    kept = (deduplicate(*halves(docs)).where("kept")
+            .select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest")))
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(normal_text(F.col("text")), 256).alias("sha"))
+    # Repeated rows are kept together above: the first of them stays.
+    return (rows.join(kept.distinct(), F.col("row.doc_id").eqNullSafe(F.col("id"))
+                      & (F.col("sha") == F.col("digest"))).dropDuplicates(["id", "sha"]).select("row.*"))
+
+
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Exact duplicates among all documents; the later half arrives against the earlier."""
     return deduplicate(*halves(read_table(spark, folder, "documents")))

@@ -72,8 +72,9 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE) -> DataFrame:
             .where(F.col("rank") < size).select("lang", "gram", "rank"))
 
 
-def identify(docs: DataFrame, profiles: DataFrame, size: int = PROFILE) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row of ``docs``.
+def identify(docs: DataFrame, profiles: DataFrame, keep: list[str] | None = None,
+             size: int = PROFILE) -> DataFrame:
+    """``lang_pred`` and ``score`` for every row of ``docs``, beside the columns to ``keep`` (all).
 
     ``score`` is 1 for a text whose n-grams stand as in the profile, and 0 where
     none is in it.  Texts that are null or have no letter are ``und`` with score
@@ -86,9 +87,17 @@ def identify(docs: DataFrame, profiles: DataFrame, size: int = PROFILE) -> DataF
     place = np.full((len(grams) + 1, len(langs)), size, dtype=np.int64)
     place[np.searchsorted(grams, table["gram"]), [langs.index(x) for x in table["lang"]]] = table["rank"]
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "_text")]
-    schema = docs.select(*kept).withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
-    for field in schema.fields[-2:]:
+    kept = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if not langs:
+        return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    # Numbered names keep any column of the caller's apart from these; the text travels once.
+    sent = docs.select("text", letters, *[c for c in kept if c != "text"])
+    sent = sent.toDF("text", "letters", *[f"c{i}" for i in range(len(sent.columns) - 2)])
+    order = {c: i for i, c in enumerate(["text", None, *[c for c in kept if c != "text"]])}
+    schema = sent.select(*[sent.columns[order[c]] for c in kept], F.lit("").alias("lang_pred"),
+                         F.lit(0.0).alias("score")).schema
+    for field in schema.fields:
         field.nullable = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,17 +116,15 @@ def identify(docs: DataFrame, profiles: DataFrame, size: int = PROFILE) -> DataF
                                   for i in range(len(langs))], axis=1)
                 most = size * np.maximum(1, np.bincount(document, minlength=block.size))
                 rows = batch.slice(block.first, block.size)
+                known = rows.column(1).to_numpy(zero_copy_only=False)
+                best = np.where(known, total.argmin(axis=1), len(langs))
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[1:], pa.array([langs[i] for i in total.argmin(axis=1)]),
-                     pa.array(1 - total.min(axis=1) / most)], names=schema.fieldNames())
+                    [*[rows.column(order[c]) for c in kept],
+                     pa.array([*langs, UNDETERMINED]).take(pa.array(best)),
+                     pa.array(np.where(known, 1 - total.min(axis=1) / most, 0.0))],
+                    names=schema.fieldNames())
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
-    if not langs:
-        return docs.select(*kept).withColumns(unknown)
-    marked = docs.select(F.when(letters, F.col("text")).alias("_text"), *kept)
-    found = marked.mapInArrow(run, schema)
-    return found.withColumns({c: F.when(letters, F.col(c)).otherwise(v) for c, v in unknown.items()})
+    return sent.mapInArrow(run, schema).toDF(*kept, "lang_pred", "score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,5 +132,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     training = training_rows("doc_id", 5, 0)
     profiles = settled(learn_profiles(docs.where(training)), "language-id")
-    return identify(docs.select("doc_id", "text"), profiles).select(
+    return identify(docs, profiles, keep=["doc_id"]).select(
         "doc_id", (~training).alias("held_out"), "lang_pred", "score")

@@ -130,11 +130,11 @@ def mixed_copies(docs: DataFrame) -> DataFrame:
 
     Rows that share an id appear equally often.
     """
-    copies = (mix(docs).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    copies = (mix(docs).groupBy(F.col("doc_id").alias("id"))
+              .agg(F.max("copies").alias("copies")).where("copies > 0"))
+    rows = docs.select(F.struct("*").alias("row"))
+    return (rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("id")))
+            .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
