@@ -94,8 +94,8 @@ def identify(docs: DataFrame, profiles: DataFrame, keep: list[str] | None = None
     # Numbered names keep any column of the caller's apart from these; the text travels once.
     sent = docs.select("text", letters, *[c for c in kept if c != "text"])
     sent = sent.toDF("text", "letters", *[f"c{i}" for i in range(len(sent.columns) - 2)])
-    order = {c: i for i, c in enumerate(["text", None, *[c for c in kept if c != "text"]])}
-    schema = sent.select(*[sent.columns[order[c]] for c in kept], F.lit("").alias("lang_pred"),
+    place_of = {c: i for i, c in enumerate(["text", None, *[c for c in kept if c != "text"]])}
+    schema = sent.select(*[sent.columns[place_of[c]] for c in kept], F.lit("").alias("lang_pred"),
                          F.lit(0.0).alias("score")).schema
     for field in schema.fields:
         field.nullable = True
@@ -119,7 +119,7 @@ def identify(docs: DataFrame, profiles: DataFrame, keep: list[str] | None = None
                 known = rows.column(1).to_numpy(zero_copy_only=False)
                 best = np.where(known, total.argmin(axis=1), len(langs))
                 yield pa.RecordBatch.from_arrays(
-                    [*[rows.column(order[c]) for c in kept],
+                    [*[rows.column(place_of[c]) for c in kept],
                      pa.array([*langs, UNDETERMINED]).take(pa.array(best)),
                      pa.array(np.where(known, 1 - total.min(axis=1) / most, 0.0))],
                     names=schema.fieldNames())
