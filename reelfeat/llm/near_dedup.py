@@ -7,9 +7,9 @@
    many pairs as it has members.
 3. Likely pairs by signature are confirmed on the full shingle sets, and the
    links joined to components.
-4. Only buckets that still hold several components are compared further: the
-   members outside the bucket's main component with all that are not yet
-   connected to them.  No link between components is lost.
+4. A group of texts that merely look alike by signature may hold several
+   components.  Such groups are compared in full, block by block, and buckets
+   that hold several groups pair by pair, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ BANDS, ROWS = 32, 4
 #: How far below the threshold a signature may estimate a pair that is still confirmed on full
 #: sets: more than five standard errors.
 MARGIN = 0.2
+#: Documents of a group of look-alikes that meet those of another block, or each other, in a task.
+GROUP_BLOCK = 128
 _HASH_BITS = 52  # the rest numbers the documents of a block
 _HASH = np.uint64((1 << _HASH_BITS) - 1)
 
@@ -56,16 +58,17 @@ def shingles(block: W.Block, length: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, signature): a 128-bit key of the set, and its minima.
+    """A row for each text: a 128-bit key of its shingle set, the set's minima and their lowest bits.
 
-    A document without words has no signature.
+    (doc_id, n_shingles, set_a, set_b, signature, low_a, low_b); a document
+    without words has no signature.
     """
     size = BANDS * ROWS
     rng = np.random.default_rng(1)
     factor = rng.integers(1, 1 << 63, size, dtype=np.uint64) | np.uint64(1)
     shift = rng.integers(0, 1 << 63, size, dtype=np.uint64)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, " \
-             "set_a long, set_b long, signature binary"
+             "set_a long, set_b long, signature binary, low_a long, low_b long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,14 +87,16 @@ def sketch(docs: DataFrame) -> DataFrame:
                             (value * factor[i] + shift[i]) >> np.uint64(32), at)
                     for i in range(2):
                         sets[i, full] = np.add.reduceat(W.mix(value, i + 5), at)
+                low = np.zeros((block.size, 2), dtype="<i8")
+                low[full] = np.packbits(minima & 1, axis=1).view("<i8")
                 signature: list[bytes | None] = [None] * block.size
                 for i, row in zip(full.tolist(), minima, strict=True):
                     signature[i] = row.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.size), pa.array(counts.astype(np.int64)),
                      pa.array(W.signed(sets[0])), pa.array(W.signed(sets[1])),
-                     pa.array(signature, pa.binary())],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "signature"])
+                     pa.array(signature, pa.binary()), *map(pa.array, low.T.copy())],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "signature", "low_a", "low_b"])
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
@@ -141,19 +146,96 @@ def first_pairs(buckets: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("u"), "v").distinct())
 
 
-def open_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of a bucket that lie in different components."""
+def mixed_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with their own and the main one."""
     placed = (buckets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     mixed = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
              .agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                   F.count("*").alias("n")).where("n > 1").drop("n"))
-    placed = settled(placed.join(mixed, "bucket"), "near-dedup")
-    outside = placed.where("component <> main").select(
-        "bucket", F.col("doc_id").alias("u"), F.col("component").alias("_own"))
-    return (placed.join(outside, "bucket").where("component <> _own")
-            .where("component = main OR doc_id < u").select("u", F.col("doc_id").alias("v"))
-            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    return settled(placed.join(mixed, "bucket"), "near-dedup")
+
+
+def centre_pairs(mixed: DataFrame) -> DataFrame:
+    """Every member with one that a hash picks for its bucket, if not connected to it yet.
+
+    The buckets of a large group of near copies pick different centres, which
+    connects the group without comparing all of it.
+    """
+    centres = mixed.groupBy("bucket").agg(F.min_by(
+        F.struct("doc_id", "component"), F.xxhash64("doc_id", "bucket")).alias("centre"))
+    return (mixed.join(centres, "bucket").where("component <> centre.component")
+            .select(F.greatest("doc_id", "centre.doc_id").alias("u"),
+                    F.least("doc_id", "centre.doc_id").alias("v")).distinct())
+
+
+def open_pairs(mixed: DataFrame, leaders: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs of a bucket that lie in different components and could be similar enough.
+
+    The sizes of similar sets cannot differ by more than the threshold, and the
+    lowest bits of their minima agree for half of the minima that differ: a pair
+    leaves the join only within five standard errors of the threshold.
+    """
+    size, agree = BANDS * ROWS, (1 + similarity) / 2
+    most = size * (1 - agree) + 5 * (size * agree * (1 - agree)) ** 0.5
+    full = mixed.join(leaders.select("doc_id", "n_shingles", "low_a", "low_b"), "doc_id")
+    outside = full.where("component <> main").select(
+        "bucket", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "component", "n_shingles", "low_a", "low_b")])
+    differ = F.bit_count(F.col("low_a").bitwiseXOR(F.col("_low_a"))) + F.bit_count(
+        F.col("low_b").bitwiseXOR(F.col("_low_b")))
+    near = ((full["component"] != F.col("_component")) & (differ <= most)
+            & ((full["component"] == F.col("main")) | (F.col("doc_id") < F.col("_doc_id")))
+            & (F.least("n_shingles", "_n_shingles") >= similarity * F.greatest("n_shingles", "_n_shingles")))
+    return (full.join(outside, (full["bucket"] == outside["bucket"]) & near)
+            .select(F.greatest("doc_id", "_doc_id").alias("u"), F.least("doc_id", "_doc_id").alias("v"))
+            .distinct())
+
+
+def links_within(alike: DataFrame, components: DataFrame, docs: DataFrame,
+                 similarity: float) -> DataFrame:
+    """Links (u, v) between the components of each group of texts that look alike.
+
+    A group is dealt into blocks, and each pair of blocks compares the full
+    shingle sets of its documents at once.  Only one link leaves for any two
+    components, however many pairs there are.
+    """
+    percent = round(100 * similarity)
+    placed = (alike.select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
+              .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    sizes = placed.groupBy("grp").agg(
+        F.ceil(F.count("*") / GROUP_BLOCK).alias("parts"), F.min("component").alias("_a"),
+        F.max("component").alias("_b")).where("_a <> _b").drop("_a", "_b")
+    dealt = (placed.join(sizes, "grp").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+             .select("grp", "doc_id", "component", F.least("part", "other").alias("one"),
+                     F.greatest("part", "other").alias("two")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        keys = shingles(next(W.blocks(table["text"], 1 << 62)))
+        owner = (keys >> np.uint64(_HASH_BITS)).astype(np.int64)
+        n = table.num_rows
+        size = np.bincount(owner, minlength=n)
+        _, column, times = np.unique(keys & _HASH, return_inverse=True, return_counts=True)
+        column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+        order = np.argsort(column, kind="stable")
+        order = order[column[order] >= 0]
+        both = np.zeros((n, n), dtype=np.float32)
+        for first in range(0, int(column.max(initial=-1)) + 1, 4096):  # shared shingles, in slices
+            a, b = np.searchsorted(column[order], (first, first + 4096))
+            there = np.zeros((n, 4096), dtype=np.float32)
+            there[owner[order[a:b]], column[order[a:b]] - first] = 1
+            both += there @ there.T
+        component = table["component"].to_numpy()
+        u, v = np.nonzero((both > 0) & (100 * both >= percent * (size[:, None] + size - both))
+                          & (component[:, None] > component))
+        _, first = np.unique(np.stack([component[u], component[v]]), axis=1, return_index=True)
+        ids = table["doc_id"].to_numpy()
+        return pa.table({"u": ids[u[first]], "v": ids[v[first]]})
+
+    return (dealt.join(docs, "doc_id").select("grp", "one", "two", "doc_id", "component", "text")
+            .groupBy("grp", "one", "two").applyInArrow(compare, "u long, v long"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -172,22 +254,30 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     full = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("leader"))
     leaders = settled(full.join(classes, ["set_a", "set_b"]).where("doc_id = leader")
-                      .select("doc_id", "signature").distinct(), "near-dedup")
+                      .drop("set_a", "set_b", "leader").distinct(), "near-dedup")
     width = 4 * ROWS
     buckets = leaders.select("doc_id", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("signature", 1 + i * width, width)) for i in range(BANDS)]
     )).alias("bucket"))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return settled(confirmed(settled(likely(pairs, leaders, similarity), "near-dedup"),
-                                 docs, similarity), "near-dedup")
+    def alike(pairs: DataFrame) -> DataFrame:
+        return settled(likely(pairs, leaders, similarity), "near-dedup")
 
+    def links(pairs: DataFrame) -> DataFrame:
+        return settled(confirmed(pairs, docs, similarity), "near-dedup")
+
+    close = alike(first_pairs(buckets))
+    found = links(close)
+    # Groups of look-alikes: centres picked by hash connect them, and so do their exact links.
+    close = close.unionByName(alike(centre_pairs(mixed_buckets(buckets, connected_components(close)))))
+    groups = connected_components(close)
+    inside = settled(links_within(groups, connected_components(found), docs, similarity), "near-dedup")
+    across = links(alike(open_pairs(mixed_buckets(buckets, groups), leaders, similarity)))
+    found = found.unionByName(inside).unionByName(across)
     # An id with several texts leads several classes: its links to their members hold too.
-    found = links(first_pairs(buckets))
-    more = links(open_pairs(buckets, connected_components(found)))
     members = full.join(classes, ["set_a", "set_b"]).select(
         F.col("doc_id").alias("u"), F.col("leader").alias("v")).where("u <> v")
-    components = connected_components(found.unionByName(more).unionByName(members))
+    components = connected_components(found.unionByName(members))
     return (sketches.select("doc_id", "n_shingles")
             .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

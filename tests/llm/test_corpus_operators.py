@@ -173,8 +173,11 @@ def test_links_beyond_the_first_member_are_found(spark):
     """A bucket whose first member resembles nobody still links the others."""
     buckets = spark.createDataFrame([(1, i) for i in (1, 2, 3, 4)], "bucket long, doc_id long")
     joined = spark.createDataFrame([(2, 2), (3, 2)], "node long, component long")
-    pairs = {tuple(r) for r in near_dedup.open_pairs(buckets, joined).collect()}
-    assert pairs == {(2, 1), (3, 1), (4, 1), (4, 2), (4, 3)}
+    mixed = near_dedup.mixed_buckets(buckets, joined)
+    leaders = spark.range(1, 5).selectExpr("id AS doc_id", "9L AS n_shingles", "1L AS low_a", "id AS low_b")
+    assert {tuple(r) for r in near_dedup.open_pairs(mixed, leaders).collect()} == {
+        (2, 1), (3, 1), (4, 1), (4, 2), (4, 3)}
+    assert len({tuple(r) for r in near_dedup.centre_pairs(mixed).collect()}) in (2, 3)
 
 
 def test_components_of_chains_and_stars(spark):
