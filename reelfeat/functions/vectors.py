@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def _col(c: str | Column) -> Column:
@@ -57,8 +59,8 @@ def is_usable_vector(a: str | Column) -> Column:
 def indexes_to_sparse(indexes: str | Column, size: str | Column) -> Column:
     """Sorted distinct indexes and a width as an MLlib sparse 0/1 vector.
 
-    Built from the vector type's own struct layout (type 0 = sparse), so the
-    conversion stays a JVM expression.
+    Built from the vector type's own layout (type 0 = sparse), so the
+    conversion stays a JVM expression, and MLlib stages take the column.
     """
     idx = F.array_sort(F.array_distinct(_col(indexes)))
     size_col = _col(size) if not isinstance(size, int) else F.lit(size)
@@ -67,7 +69,5 @@ def indexes_to_sparse(indexes: str | Column, size: str | Column) -> Column:
         size_col.cast("int").alias("size"),
         idx.cast("array<int>").alias("indices"),
         F.transform(idx, lambda _: F.lit(1.0)).alias("values"))
-    return F.from_json(F.to_json(struct), _SPARSE_JSON_SCHEMA)
-
-
-_SPARSE_JSON_SCHEMA = "type tinyint, size int, indices array<int>, values array<double>"
+    typed = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(struct.alias("vector"))), typed)["vector"]

@@ -32,7 +32,7 @@ def genre_multi_hot_job(spark: SparkSession, folder: str) -> DataFrame:
     """Multi-hot raw-genre vectors; the vocabulary is saved for reuse and the vectors written."""
     movies = read_movies(spark, folder)
     run = new_run_dir(spark, "genre_multi_hot")
-    ops.fit_raw_genre_vocabulary(movies).save(spark, f"{run}/vocabulary")
+    ops.fit_raw_genre_vocabulary(movies).save(f"{run}/vocabulary")
     vocab = Vocabulary.load(spark, f"{run}/vocabulary")
     indexed = ops.raw_genre_indexes(movies, vocab)
     (indexed.withColumn("vector", multi_hot_vector(F.col("indexes"), vocab))

@@ -3,6 +3,8 @@ neighbour search and CSV export of embedding tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,6 @@ from reelfeat.plans.graph_jobs import liked_events
 from reelfeat.session import new_run_dir
 from reelfeat.sources.readers import read_embeddings
 
-# A movie ID used as the example query; IDs are catalogue-specific, so the jobs
-# default to the most-liked movie unless a query is given.
-QUERY_MOVIE = "592"
 NEIGHBOUR_COUNTS = (20, 10)
 WORD2VEC = dict(dim=10, window=5, partitions=10, min_count=5)
 DEFAULT_SEED = 42
@@ -77,11 +76,15 @@ def item2vec_neighbours(spark: SparkSession, folder: str, query: str | None = No
     return neighbour_table(emb.item_vectors(fit_item2vec(spark, folder)), query)
 
 
+#: Stands for null in CSV files, so that an empty text stays one.
+NO_VALUE = "\\N"
+
+
 def write_vectors_csv(vectors: DataFrame, path: str, key: str = "movie_id",
                       vec: str = "vector") -> None:
     """One CSV line per vector: its ID and the comma-joined components (header included)."""
     (vectors.select(key, array_to_text(vec).alias("text"))
-     .write.option("header", "true").csv(path))
+     .write.option("header", "true").option("nullValue", NO_VALUE).csv(path))
 
 
 def item2vec_embeddings_job(spark: SparkSession, folder: str,
@@ -120,12 +123,17 @@ def deepwalk_neighbours(spark: SparkSession, folder: str, query: str | None = No
     return neighbour_table(emb.item_vectors(fit_deepwalk(spark, folder, run)), query)
 
 
-def deepwalk_embeddings_job(spark: SparkSession, folder: str,
-                            query: str | None = None) -> DataFrame:
-    """Edges kept, walks restartable, model saved, vectors written as CSV."""
+def deepwalk_embeddings_job(spark: SparkSession, folder: str, query: str | None = None,
+                            state_dir: str | None = None) -> DataFrame:
+    """Edges kept, walks saved, model saved, vectors written as CSV.
+
+    After a stop, a run with the same ``state_dir`` resumes the walks; by
+    default every run has a folder of its own.
+    """
     query = query or most_liked_movie(spark, folder)
-    run = new_run_dir(spark, "deepwalk_job")
+    run = state_dir or new_run_dir(spark, "deepwalk_job")
     model = fit_deepwalk(spark, folder, run)
+    run = f"{run}/results-{uuid.uuid4().hex}"
     model.save(f"{run}/model")
     vectors = emb.item_vectors(Word2VecModel.load(f"{run}/model")).cache()
     write_vectors_csv(vectors, f"{run}/vectors_csv")
@@ -146,8 +154,8 @@ def embedding_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "embedding_csv")
     e = read_embeddings(spark, folder).where(F.col("embedding").isNotNull())
     write_vectors_csv(e, f"{run}/csv", key="vec_id", vec="embedding")
-    return (spark.read.option("header", "true").schema("vec_id bigint, text string")
-            .csv(f"{run}/csv"))
+    return (spark.read.option("header", "true").option("nullValue", NO_VALUE)
+            .schema("vec_id bigint, text string").csv(f"{run}/csv"))
 
 
 def similar_items(spark: SparkSession, folder: str, query: int | None = None,

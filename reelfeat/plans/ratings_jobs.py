@@ -158,9 +158,12 @@ def rating_id_one_hot_job(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(sizes["movie_id"]).cast("int").alias("movie_size"))
 
 
-def latest_ratings_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed into a keyed table of each user's current rating of each movie."""
-    target = new_run_dir(spark, "latest_ratings")
+def latest_ratings_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the feed into a keyed table of each user's current rating of each movie.
+
+    Without a ``target`` folder a new table is made.
+    """
+    target = target or new_run_dir(spark, "latest_ratings")
     return ops.upsert_latest(spark, target, valid(spark, folder))
 
 

@@ -29,28 +29,26 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-ARRIVAL_DELAY = "1 day"
-
-
-def distinct_feed(feed: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
+def distinct_feed(feed: DataFrame) -> DataFrame:
     """Drop re-deliveries: a streaming de-duplication over all five columns.
 
-    A re-delivery is an exact copy, ``ingested_at`` included, and the feed
-    arrives in ``ingested_at`` order.  A watermark on ``ingested_at`` therefore
-    bounds the de-duplication state to ``arrival_delay`` of arrivals: a copy
-    arriving within the delay meets its original in the state, and a copy
-    arriving later carries an ``ingested_at`` behind the watermark and is
-    dropped as late – which is what a re-delivery should be.  Rows that are
-    late in *rating* time (``ts``) are unaffected.
+    A row is kept the first time it arrives, however late, and a re-delivery at
+    any delay meets it in the state.  The state therefore grows with the feed;
+    RocksDB keeps it on disk, spread over the shuffle partitions.
     """
-    return (feed.select(*FEED_COLUMNS)
-            .withWatermark("ingested_at", arrival_delay)
-            .dropDuplicates(FEED_COLUMNS))
+    return feed.select(*FEED_COLUMNS).dropDuplicates(FEED_COLUMNS)
+
+
+def distinct_typed_feed(feed: DataFrame) -> DataFrame:
+    """Like :func:`distinct_feed`, but valid ratings of one value are equal however typed."""
+    typed = F.when(R.is_valid_rating_row(), R.rating_value("rating").cast("string"))
+    return (feed.select(*FEED_COLUMNS, F.coalesce(typed, "rating").alias("_rating"))
+            .dropDuplicates([*(c for c in FEED_COLUMNS if c != "rating"), "_rating"]).drop("_rating"))
 
 
-def valid_stream(feed: DataFrame, arrival_delay: str = ARRIVAL_DELAY) -> DataFrame:
+def valid_stream(feed: DataFrame) -> DataFrame:
     """Distinct valid rows with the numeric rating in ``value``."""
-    return (distinct_feed(feed, arrival_delay).where(R.is_valid_rating_row())
+    return (distinct_feed(feed).where(R.is_valid_rating_row())
             .withColumn("value", R.rating_value("rating")))
 
 
@@ -75,7 +73,7 @@ def start_ratings_ingest(feed: DataFrame, out: str, quarantine: str, checkpoint:
     both its parts as write-once folders named by its id (read them with
     :func:`reelfeat.streaming.keyed_table.read_appended`); a batch replayed after
     a restart adds nothing twice.  Rows late in rating time are kept whatever
-    their delay (the de-duplication watermark is on arrival time).
+    their delay.
     """
     use_rocksdb_state(feed.sparkSession)
 
@@ -92,7 +90,7 @@ def start_ratings_ingest(feed: DataFrame, out: str, quarantine: str, checkpoint:
         append_batch(spark, quarantine, batch_id, rejected)
         rows.unpersist()
 
-    return _start(distinct_feed(feed), checkpoint, "append", available_now,
+    return _start(distinct_typed_feed(feed), checkpoint, "append", available_now,
                   foreach_batch=apply)
 
 

@@ -3,8 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml.feature import MaxAbsScaler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 
+from reelfeat.plans import embedding_jobs
 from reelfeat.functions.ratings import rejection_reason
 from reelfeat.operators import catalog, encoders, graph, ratings, sequences, stats, survey, words
 from reelfeat.sources import schemas
@@ -155,7 +158,7 @@ def test_raw_multi_hot(spark):
         [(1, "Alpha", "Comedy|Drama"), (2, "Beta, The", "Drama"), (3, "Gamma", "Action|Drama|Comedy"),
          (5, "Delta", "Horror"), (6, "Untagged", None), (2, "Beta, The", "Drama")], schemas.MOVIES)
     vocab = catalog.fit_raw_genre_vocabulary(movies)
-    assert vocab.labels == ["Drama", "Comedy", "Action", "Horror"]
+    assert [r["label"] for r in vocab.table.orderBy("index").collect()] == ["Drama", "Comedy", "Action", "Horror"]
     got = {r["movie_id"]: r["indexes"] for r in catalog.raw_genre_indexes(movies, vocab).collect()}
     assert got == {1: [0, 1], 2: [0], 3: [0, 1, 2], 5: [3]}
     vec = catalog.raw_genre_indexes(movies, vocab).withColumn(
@@ -163,6 +166,17 @@ def test_raw_multi_hot(spark):
     assert vec.size == 4 and list(vec.indices) == [0, 1, 2]
 
 
+def test_multi_hot_vectors_feed_an_mllib_stage_from_a_large_vocabulary(spark):
+    movies = spark.range(100_000).selectExpr("id AS movie_id", "'t' AS title", "concat('tag', id, '|x') AS genres")
+    vocab = catalog.fit_raw_genre_vocabulary(movies)
+    assert vocab.size == 100_001
+    found = catalog.raw_genre_indexes(movies, vocab).where("movie_id < 20").withColumn(
+        "v", encoders.multi_hot_vector(F.col("indexes"), vocab))
+    assert found.schema["v"].dataType == VectorUDT()
+    scaled = MaxAbsScaler(inputCol="v", outputCol="scaled").fit(found).transform(found).collect()
+    assert all(r["scaled"].numNonzeros() == 2 and r["indexes"][0] == 0 for r in scaled)
+
+
 def test_clean_tags_and_year(spark):
     movies = spark.createDataFrame(
         [(1, "Xyz Abc (1987)", " Drama|drama|Comedy |"), (2, "No year", "(none)"), (3, None, None)],
@@ -191,3 +205,11 @@ def test_latest_merge_is_order_free(spark):
     s2 = ratings.latest_from_state(ratings.merge_latest(
         ratings.merge_latest(ratings.merge_latest(None, b), a), a)).collect()
     assert [tuple(r) for r in s1] == [tuple(r) for r in s2] == [(1, 10, 2.0, 200, 50, 4)]
+
+
+def test_vectors_keep_empty_texts_in_csv(spark, scratch):
+    rows = spark.createDataFrame([(1, [1.5, 2.0]), (2, [])], "vec_id long, embedding array<float>")
+    folder = f"{scratch}/csv-tables"
+    rows.withColumn("label", F.lit(1)).write.parquet(f"{folder}/embeddings.parquet")
+    found = {r["vec_id"]: r["text"] for r in embedding_jobs.embedding_csv_export(spark, folder).collect()}
+    assert found == {1: "1.5,2.0", 2: ""}

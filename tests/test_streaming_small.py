@@ -64,3 +64,16 @@ def test_latest_rating_ignores_older_late_row(spark):
     stream.run_until_done(q)
     rows = [tuple(r) for r in read_current(spark, f"{run}/latest").collect()]
     assert rows == [(1, 10, 2.5, 600)]
+
+
+def test_a_delivery_days_behind_is_kept_and_equal_ratings_are_one(spark):
+    run = fresh_dir()
+    days = [(1, 10 + k, "4.0", 100 + k, T0 + dt.timedelta(days=k)) for k in (0, 5, 6)]
+    late = (2, 10, "3.5", 50, T0 + dt.timedelta(days=2))
+    deliver(spark, f"{run}/feed", [[days[0]], [days[1]], [late, days[2]],
+                                   [(*late[:2], " 3.5", *late[3:]), days[0]]])
+    feed = rating_feed_stream(spark, f"{run}/feed")
+    stream.run_until_done(stream.start_ratings_ingest(
+        feed, f"{run}/clean", f"{run}/quarantine", f"{run}/ckpt"))
+    clean = sorted(r["movie_id"] for r in read_appended(spark, f"{run}/clean").collect())
+    assert clean == [10, 10, 15, 16]

@@ -90,3 +90,13 @@ def test_start_shares(spark, sf001):
     assert sum(got.values()) == n
     for node, p in sorted(dist.items(), key=lambda kv: -kv[1])[:20]:
         assert within(got[node], n, p), node
+
+
+def test_walk_state_refuses_other_parameters_and_allows_longer_walks(spark, scratch):
+    edges = spark.createDataFrame([("a", "b", 2), ("b", "a", 1)], "src string, dst string, weight long")
+    state = f"{scratch}/walk-parameters"
+    short = {r["walk_id"]: r["path"] for r in walks.random_walks(edges, state, n=5, length=2, seed=1).collect()}
+    longer = {r["walk_id"]: r["path"] for r in walks.random_walks(edges, state, n=5, length=3, seed=1).collect()}
+    assert all(longer[i][:2] == short[i] and len(longer[i]) == 3 for i in short)
+    with pytest.raises(ValueError, match="holds walks"):
+        walks.random_walks(edges, state, n=6, length=2, seed=1)
