@@ -54,40 +54,48 @@ class WordTokenizer:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words as one text and cut its ids at the words' byte lengths."""
+    def _joined(self, words: list[str], lead: str) -> list[bytes]:
+        """Encode words as one text, each after ``lead``, and cut its ids at their byte lengths."""
         ids = np.array(self.model.encode_batch_fast(
-            [" " + " ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+            [lead + lead.join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
         sizes = np.fromiter((len(w.encode()) + 1 for w in words), np.int64, len(words))
-        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(sizes)) + 1
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(words, (ends * 4).tolist(), strict=True):
-            self.known[word] = raw[start:end]
-            start = end
+        ends = 4 * (np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(sizes)) + 1)
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+    def _firsts(self, words: list[str]) -> list[bytes]:
+        """Ids of words that begin a text.  After a line break, which is an id of its own, a word
+        is encoded as at the beginning, unless white space of its own joins the break."""
+        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
+        found = iter(self._joined(plain, "\n") if plain else ())
+        others = iter(self._whole([w for w in words
+                                   if not w or w[0].isspace() or w[-1].isspace()]))
+        return [next(others) if not w or w[0].isspace() or w[-1].isspace() else next(found)[4:]
+                for w in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
-        out: list[bytes | None] = [None] * len(texts)
-        parts: dict[int, list[str]] = {}
-        whole = []
-        for i, text in enumerate(texts):
-            words = text.split(" ")
-            # A space after white space belongs to one run with it: leave those texts whole.
-            if any(s in text for s in self.special) or any(
-                    not w or w[-1].isspace() for w in words[:-1]) or not words[-1]:
-                whole.append(i)
-            else:
-                parts[i] = words
-        for i, ids in zip(whole, self._whole([texts[i] for i in whole]), strict=True):
-            out[i] = ids
+        parts = [None if any(s in t for s in self.special) else t.split(" ") for t in texts]
         if len(self.known) > WORD_MEMORY:
             self.known.clear()
-        new = set().union(*(w[1:] for w in parts.values())) - self.known.keys()
+        new = set().union(*(w[1:] for w in parts if w)) - self.known.keys()
+        # White space after a space belongs to one run with it: such words are never remembered,
+        # and their texts are encoded whole.
+        new = [w for w in new if w and not w[0].isspace()]
         if new:
-            self._learn(list(new))
-        firsts = self._whole([w[0] for w in parts.values()])
-        for (i, words), first in zip(parts.items(), firsts, strict=True):
-            out[i] = first + b"".join(map(self.known.__getitem__, words[1:]))
+            self.known.update(zip(new, self._joined(new, " "), strict=True))
+        out: list[bytes | None] = [None] * len(texts)
+        for i, words in enumerate(parts):
+            try:
+                out[i] = b"".join(map(self.known.__getitem__, words[1:])) if words else None
+            except KeyError:
+                continue
+        done = [i for i, ids in enumerate(out) if ids is not None]
+        for i, first in zip(done, self._firsts([parts[i][0] for i in done]), strict=True):
+            out[i] = first + out[i]
+        whole = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(whole, self._whole([texts[i] for i in whole]), strict=True):
+            out[i] = ids
         return out
 
 
