@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfeat.llm import words as W
-from reelfeat.llm.components import connected_components
+from reelfeat.llm.components import connected_components, with_edges
 from reelfeat.llm.tables import read_table, settled
 
 SHINGLE_WORDS = 5
@@ -115,7 +115,7 @@ def likely(pairs: DataFrame, leaders: DataFrame, similarity: float) -> DataFrame
     one = leaders.select(F.col("doc_id").alias("u"), F.col("signature").alias("_one"))
     two = leaders.select(F.col("doc_id").alias("v"), F.col("signature").alias("_two"))
     joined = pairs.join(one, "u").join(two, "v").select("u", "v", "_one", "_two")
-    return joined.mapInArrow(compare, pairs.select("u", "v").schema).distinct()
+    return joined.mapInArrow(compare, pairs.select("u", "v").schema)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -252,9 +252,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     docs = docs.select("doc_id", "text")
     sketches = settled(sketch(docs), "near-dedup")
     full = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("leader"))
-    leaders = settled(full.join(classes, ["set_a", "set_b"]).where("doc_id = leader")
-                      .drop("set_a", "set_b", "leader").distinct(), "near-dedup")
+    # Equal sets have equal signatures.
+    leaders = settled(full.groupBy("set_a", "set_b", "n_shingles", "signature", "low_a", "low_b")
+                      .agg(F.min("doc_id").alias("doc_id")), "near-dedup")
     width = 4 * ROWS
     buckets = leaders.select("doc_id", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("signature", 1 + i * width, width)) for i in range(BANDS)]
@@ -267,20 +267,26 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         return settled(confirmed(pairs, docs, similarity), "near-dedup")
 
     close = alike(first_pairs(buckets))
-    found = links(close)
-    # Groups of look-alikes: centres picked by hash connect them, and so do their exact links.
-    close = close.unionByName(alike(centre_pairs(mixed_buckets(buckets, connected_components(close)))))
-    groups = connected_components(close)
-    inside = settled(links_within(groups, connected_components(found), docs, similarity), "near-dedup")
-    across = links(alike(open_pairs(mixed_buckets(buckets, groups), leaders, similarity)))
-    found = found.unionByName(inside).unionByName(across)
-    # An id with several texts leads several classes: its links to their members hold too.
-    members = full.join(classes, ["set_a", "set_b"]).select(
-        F.col("doc_id").alias("u"), F.col("leader").alias("v")).where("u <> v")
-    components = connected_components(found.unionByName(members))
+    linked = connected_components(links(close))
+    groups = settled(with_edges(linked, close), "near-dedup")
+    # Centres picked by hash connect groups of look-alikes further.
+    mixed = mixed_buckets(buckets, groups)
+    groups = settled(with_edges(groups, alike(centre_pairs(mixed))), "near-dedup")
+    inside = links_within(groups, linked, docs, similarity)
+    mixed = mixed_buckets(mixed.select("bucket", "doc_id"), groups)  # groups have only grown
+    across = links(alike(open_pairs(mixed, leaders, similarity)))
+    # An id with several texts is in several classes, which it connects.
+    classes = leaders.select("set_a", "set_b", F.col("doc_id").alias("leader"))
+    members = settled(full.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"])
+                      .select("doc_id", "leader"), "near-dedup")
+    owners = members.groupBy("doc_id").agg(F.min("leader").alias("v"), F.max("leader").alias("_last"))
+    shared = (members.join(owners.where("v < _last"), "doc_id").where("leader <> v")
+              .select(F.col("leader").alias("u"), "v"))
+    components = with_edges(linked, inside.unionByName(across).unionByName(shared))
     return (sketches.select("doc_id", "n_shingles")
-            .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+            .join(owners.select("doc_id", F.col("v").alias("node")), "doc_id", "left")
+            .join(components, "node", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

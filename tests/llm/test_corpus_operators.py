@@ -186,6 +186,14 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_later_edges_join_components(spark):
+    known = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (8, 8), (9, 8)], "node long, component long")
+    edges = spark.createDataFrame([(6, 2), (9, 0), (11, 12), (1, 2), (None, 8)], "u long, v long")
+    assert dict(components.with_edges(known, edges).collect()) == {
+        1: 1, 2: 1, 5: 1, 6: 1, 8: 0, 9: 0, 0: 0, 11: 11, 12: 11}
+    assert sorted(components.with_edges(known, edges.limit(0)).collect()) == sorted(known.collect())
+
+
 def test_fuse_filter_holds_every_key():
     rng = np.random.default_rng(2)
     for n in (0, 1, 2, 7, 500, 20_000):
