@@ -13,14 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATORS = "[,| ]"
-# \z: the very end of the line; $ would stop before a final line terminator.
-TRAILING_SEPARATORS = r"[,| ]+\z"
 
 
 def split_words(line: str | Column, pattern: str = SEPARATORS) -> Column:
     """``array<string>`` of the line's words by the rule above."""
     c = F.col(line) if isinstance(line, str) else line
-    trailing = f"{pattern}+\\z"
+    trailing = f"{pattern}+\\z"  # the very end; $ would stop before a final line terminator
     stripped = F.regexp_replace(c, trailing, "")
     only_separators = (stripped == "") & (c != "")
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(

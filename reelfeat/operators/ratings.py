@@ -74,26 +74,6 @@ def rating_casts(raw: DataFrame) -> DataFrame:
         R.whole_number("rating").alias("rating_int"))
 
 
-def latest_ratings(valid: DataFrame) -> DataFrame:
-    """Each (user, movie)'s current rating: the valid row with the greatest ts.
-
-    Ties on ts go to the greatest ``ingested_at``, then the greatest value.  Also
-    reports the first ts and the number of distinct (ts, value) of the pair.
-    Both steps are hash aggregates with map-side partials, so a pair rated
-    many times costs one row per map task before the shuffle.
-    """
-    versions = (valid.groupBy("user_id", "movie_id", "ts", "value")
-                .agg(F.max("ingested_at").alias("ingested_at")))
-    return (versions.groupBy("user_id", "movie_id")
-            .agg(F.max(F.struct("ts", "ingested_at", "value")).alias("best"),
-                 F.min("ts").alias("first_ts"),
-                 F.count(F.lit(1)).alias("n_ratings"))
-            .select("user_id", "movie_id",
-                    F.col("best.value").alias("rating"),
-                    F.col("best.ts").alias("rated_at"),
-                    "first_ts", "n_ratings"))
-
-
 LATEST_STATE_COLUMNS = ["user_id", "movie_id", "ts", "ingested_at", "value"]
 
 
@@ -126,17 +106,29 @@ def latest_from_state(state: DataFrame) -> DataFrame:
         F.size("versions").cast("long").alias("n_ratings"))
 
 
-def feed_report(raw: DataFrame) -> DataFrame:
-    """Counts of one ingest: rows read, distinct rows, valid (kept) and rejected rows."""
-    validity = R.is_valid_rating_row()
-    per_row = dedupe_feed(raw).withColumn("valid", validity)
-    return per_row.agg(
-        F.sum("copies").alias("read"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.col("valid").cast("long")).alias("kept"),
-        F.sum((~F.col("valid")).cast("long")).alias("rejected"),
-        F.sum(F.col("copies") - 1).alias("repeated"))
+def checked_feed(raw: DataFrame) -> DataFrame:
+    """Every distinct feed row with its verdict: ``value`` if valid, else ``rating`` and ``reason``.
 
+    Valid ratings compare by value, so ' 3.5' and '3.5' on otherwise equal rows
+    are one row.  ``copies`` counts deliveries.  One shuffle serves the clean
+    table, the quarantine and the report.
+    """
+    value = F.when(R.is_valid_rating_row(), R.rating_value("rating"))
+    keys = ["user_id", "movie_id", "value", "rating", "ts", "ingested_at"]
+    return (raw.select(*FEED_COLUMNS).withColumn("value", value)
+            .withColumn("rating", F.when(F.col("value").isNull(), F.col("rating")))
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("reason", F.when(F.col("value").isNull(), R.rejection_reason())))
+
+
+def feed_report(checked: DataFrame) -> DataFrame:
+    """Counts of one ingest from :func:`checked_feed`: rows read, distinct, kept, rejected, repeated."""
+    return checked.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("read"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count("value").alias("kept"),
+        F.count("reason").alias("rejected"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated"))
 
 
 def latest_version(spark: SparkSession, target: str) -> int:

@@ -55,8 +55,15 @@ def movie_id_one_hot(spark: SparkSession, folder: str) -> DataFrame:
                           F.lit(sizes["movie_id"]).cast("int").alias("size"))
 
 
-def movies_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def movie_id_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalogue ID's one-hot vector as an MLlib column, ready for a model's input."""
+    movies = read_movies(spark, folder).select("movie_id").where("movie_id IS NOT NULL").distinct()
+    encoded, _ = one_hot_ids(movies, ["movie_id"])
+    return encoded.withColumnRenamed("movie_id_vec", "vector")
+
+
+def movies_ingest(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """The clean catalogue table (one row per movie, clean genres, release year), written."""
     run = new_run_dir(spark, "movies_ingest")
-    ops.clean_catalogue(read_movies(spark, folder)).write.parquet(f"{run}/movies")
+    ops.clean_catalogue(read_movies(spark, folder, fmt)).write.parquet(f"{run}/movies")
     return spark.read.parquet(f"{run}/movies")

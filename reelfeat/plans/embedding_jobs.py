@@ -8,6 +8,7 @@ import uuid
 from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelfeat.functions.vectors import array_to_text
 from reelfeat.operators import embeddings as emb
@@ -17,7 +18,7 @@ from reelfeat.operators import walks as w
 from reelfeat.plans.common import liked
 from reelfeat.plans.graph_jobs import liked_events
 from reelfeat.session import new_run_dir
-from reelfeat.sources.readers import read_embeddings
+from reelfeat.sources.readers import read_embeddings, scan_csv
 
 NEIGHBOUR_COUNTS = (20, 10)
 WORD2VEC = dict(dim=10, window=5, partitions=10, min_count=5)
@@ -150,12 +151,24 @@ def vector_to_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write non-null embeddings as CSV (ID, text) with a header and read the folder back."""
+    """Write non-null embeddings as CSV (ID, text) with a header and read the folder back.
+
+    Raises ``ValueError`` if what was read differs from what was to be written.
+    """
     run = new_run_dir(spark, "embedding_csv")
     e = read_embeddings(spark, folder).where(F.col("embedding").isNotNull())
     write_vectors_csv(e, f"{run}/csv", key="vec_id", vec="embedding")
-    return (spark.read.option("header", "true").option("nullValue", NO_VALUE)
-            .schema("vec_id bigint, text string").csv(f"{run}/csv"))
+    found = scan_csv(spark, f"{run}/csv", T.StructType().add("vec_id", "long").add("text", "string"),
+                     nullValue=NO_VALUE)
+    if fingerprint(found) != fingerprint(e.select("vec_id", array_to_text("embedding").alias("text"))):
+        raise ValueError(f"the vectors read from {run}/csv differ from those written")
+    return found
+
+
+def fingerprint(rows: DataFrame) -> tuple[int, int | None]:
+    """Number of rows and sum of their hashes: equal for equal rows in any order."""
+    hashed = F.xxhash64(*rows.columns).cast("decimal(38,0)")
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(hashed)).first())
 
 
 def similar_items(spark: SparkSession, folder: str, query: int | None = None,

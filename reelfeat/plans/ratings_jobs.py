@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import MinMaxScaler, QuantileDiscretizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfeat.functions.ratings import is_valid_rating_row
 from reelfeat.functions.vectors import scalar_to_vector
 from reelfeat.operators import ratings as ops
 from reelfeat.operators.catalog import clean_catalogue
@@ -79,9 +80,9 @@ def numeric_feature_pipeline(num_buckets: int = 100, relative_error: float = 0.0
     ])
 
 
-def item_numeric_features(valid_rows: DataFrame, num_buckets: int = 100):
+def item_numeric_features(stats: DataFrame, num_buckets: int = 100):
     """Fit the feature stages on per-movie statistics; returns (model, feature table)."""
-    stats = stats_of(valid_rows).withColumn("avg_vec", scalar_to_vector("avg_rating"))
+    stats = stats.withColumn("avg_vec", scalar_to_vector("avg_rating"))
     model = numeric_feature_pipeline(num_buckets).fit(stats)
     out = model.transform(stats).select(
         "movie_id", "rating_count", "avg_rating", "var_rating", "count_bucket",
@@ -91,18 +92,19 @@ def item_numeric_features(valid_rows: DataFrame, num_buckets: int = 100):
 
 def item_numeric_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-movie count, mean, variance, count bucket and scaled mean; the fitted
-    stages are saved for reuse and the table is written."""
+    stages are saved for reuse and the table is written.
+
+    The statistics are written first: the fits and the result then read a row
+    per movie instead of cleaning the feed again.
+    """
     run = new_run_dir(spark, "item_numeric_features")
-    model, table = item_numeric_features(ops.valid_ratings(read_ratings(spark, folder)))
+    stats_of(valid(spark, folder)).write.parquet(f"{run}/statistics")
+    model, table = item_numeric_features(spark.read.parquet(f"{run}/statistics"))
     model.save(f"{run}/model")
     table.write.parquet(f"{run}/features")
     return spark.read.parquet(f"{run}/features")
 
 
-def load_numeric_feature_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
 def fit_item_features(valid_rows: DataFrame, num_buckets: int = 100):
     """Fit exact count cuts and the mean's min-max on ``valid_rows``."""
     stats = stats_of(valid_rows).cache()
@@ -149,7 +151,8 @@ def item_features_with_genres(spark: SparkSession, folder: str) -> DataFrame:
 def rating_id_one_hot_job(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot user and movie IDs of valid rows: position = ID, width = largest ID + 1."""
     rows = valid(spark, folder).select("user_id", "movie_id", "ts")
-    encoded, sizes = one_hot_ids(rows, ["user_id", "movie_id"])
+    repeated = read_ratings(spark, folder).where(is_valid_rating_row())  # the same IDs, unshuffled
+    encoded, sizes = one_hot_ids(rows, ["user_id", "movie_id"], ids=repeated)
     return encoded.select(
         "user_id", "movie_id", "ts",
         F.col("user_id").cast("int").alias("user_index"),
@@ -167,11 +170,20 @@ def latest_ratings_upsert(spark: SparkSession, folder: str, target: str | None =
     return ops.upsert_latest(spark, target, valid(spark, folder))
 
 
-def ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the feed with a declared schema, write clean and quarantined rows and a report."""
-    run = new_run_dir(spark, "ratings_ingest")
-    raw = read_ratings(spark, folder)
-    ops.clean_ratings(raw).write.parquet(f"{run}/ratings")
-    ops.quarantine_ratings(raw).write.parquet(f"{run}/quarantine")
-    ops.feed_report(raw).coalesce(1).write.json(f"{run}/report")
+def ratings_ingest(spark: SparkSession, folder: str, fmt: str = "parquet",
+                   target: str | None = None) -> DataFrame:
+    """Read the feed with a declared schema, write clean and quarantined rows and a report.
+
+    ``fmt`` is the feed's file format; the tables ``ratings``, ``quarantine``
+    and ``report`` go below ``target``, by default a new folder.
+    """
+    run = target or new_run_dir(spark, "ratings_ingest")
+    ops.checked_feed(read_ratings(spark, folder, fmt)).write.parquet(f"{run}/checked")
+    checked = spark.read.parquet(f"{run}/checked")
+    (checked.where("reason IS NULL")
+     .select("user_id", "movie_id", F.col("value").alias("rating"), "ts", "ingested_at")
+     .write.parquet(f"{run}/ratings"))
+    (checked.where("reason IS NOT NULL").select(*ops.FEED_COLUMNS, "reason")
+     .write.parquet(f"{run}/quarantine"))
+    ops.feed_report(checked).coalesce(1).write.json(f"{run}/report")
     return spark.read.parquet(f"{run}/ratings")

@@ -13,13 +13,13 @@ from reelfeat.sources.readers import read_survey
 from reelfeat.sources.schemas import SURVEY_NUMERIC
 
 
-def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.clean_survey(read_survey(spark, folder))
+def _clean(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    return ops.clean_survey(read_survey(spark, folder, fmt))
 
 
-def survey_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def survey_ingest(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Valid records (normalized categories, label) and a quarantine with reasons, written."""
-    raw = read_survey(spark, folder)
+    raw = read_survey(spark, folder, fmt)
     run = new_run_dir(spark, "survey_ingest")
     ops.clean_survey(raw).write.parquet(f"{run}/records")
     ops.survey_quarantine(raw).write.parquet(f"{run}/quarantine")
@@ -41,9 +41,18 @@ def survey_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("response_id", vector_to_array("features").alias("features"), "label")
 
 
-def survey_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Stable 60/40 assignment of valid records by a seeded draw on response_id."""
-    return ops.stable_split(_clean(spark, folder)).select("response_id", "split")
+def survey_train_test_split(spark: SparkSession, folder: str,
+                            target: str | None = None) -> DataFrame:
+    """Stable 60/40 assignment of valid records by a seeded draw on response_id.
+
+    The assignment and a report of each split's row count are written below
+    ``target``, by default a new folder.
+    """
+    run = target or new_run_dir(spark, "survey_split")
+    ops.stable_split(_clean(spark, folder)).select("response_id", "split").write.parquet(f"{run}/split")
+    split = spark.read.parquet(f"{run}/split")
+    ops.split_sizes(split).coalesce(1).write.json(f"{run}/report")
+    return split
 
 
 def survey_split_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,8 +109,8 @@ def feature_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return ops.roc_auc(stacked, "label", "score", group="feature")
 
 
-def _train_test(spark: SparkSession, folder: str):
-    split = ops.stable_split(_clean(spark, folder)).cache()
+def _train_test(spark: SparkSession, folder: str, fmt: str = "parquet"):
+    split = ops.stable_split(_clean(spark, folder, fmt)).cache()
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test"), split
 
 
@@ -114,13 +123,13 @@ def survey_test_auc(spark: SparkSession, folder: str) -> DataFrame:
                                  "auc double, train_rows bigint, test_rows bigint")
 
 
-def survey_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
+def survey_classifier_job(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Train on the 60% split, score the 40%, report exact test AUC on every row.
 
     Writes the split assignment, saves the fitted pipeline model and the AUC report.
     """
     run = new_run_dir(spark, "survey_classifier")
-    train, test, split = _train_test(spark, folder)
+    train, test, split = _train_test(spark, folder, fmt)
     split.select("response_id", "split").write.parquet(f"{run}/split")
     model = ops.classifier_pipeline().fit(train)
     model.save(f"{run}/model")

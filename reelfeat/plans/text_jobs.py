@@ -27,9 +27,10 @@ def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/counts")
 
 
-def word_count_files(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Word count of plain text files (one line per row), written to ``out``."""
-    ops.word_count(scan_text(spark, path)).write.parquet(out)
+def word_count_files(spark: SparkSession, path: str, out: str,
+                     line_sep: str | None = None) -> DataFrame:
+    """Word count of plain text files, read line by line, written to ``out``."""
+    ops.word_count(scan_text(spark, path, line_sep)).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -43,11 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Walk frontiers, stream checkpoints, fitted models and the tables written by
     the end-to-end jobs go below it, so it must be storage every executor can
     reach.  When the session leaves it unset, a folder below the SQL warehouse
-    (shared storage on a cluster) is chosen and recorded in the session.
+    (shared storage on a cluster) is chosen and recorded in the session; a local
+    folder is refused there, because other machines could not read it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         root = f"{warehouse}/_reelfeat_checkpoints"
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():

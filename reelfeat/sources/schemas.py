@@ -11,8 +11,11 @@ RATINGS = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
-# The same feed delivered as CSV text: every column a string until validated.
-RATINGS_TEXT = T.StructType([T.StructField(f.name, T.StringType()) for f in RATINGS.fields])
+
+def as_text(schema: T.StructType) -> T.StructType:
+    """The same columns as delivered in CSV: every one a string until converted."""
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
 
 MOVIES = T.StructType([
     T.StructField("movie_id", T.LongType()),

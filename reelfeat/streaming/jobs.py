@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelfeat.functions import ratings as R
 from reelfeat.functions.text import split_words
 from reelfeat.operators.ratings import FEED_COLUMNS
-from reelfeat.streaming.keyed_table import append_batch, batch_ids, keyed_upsert, read_current, \
+from reelfeat.streaming.keyed_table import append_batch, has_batch, keyed_upsert, read_current, \
     write_delta
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -79,7 +79,7 @@ def start_ratings_ingest(feed: DataFrame, out: str, quarantine: str, checkpoint:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in batch_ids(spark, out) and batch_id in batch_ids(spark, quarantine):
+        if has_batch(spark, out, batch_id) and has_batch(spark, quarantine, batch_id):
             return
         rows = batch.persist()
         clean = rows.where(R.is_valid_rating_row()).select(
@@ -164,9 +164,8 @@ def sequence_and_edge_sink(sequences_target: str, edges_target: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = (batch_id in batch_ids(spark, sequences_target)
-                and batch_id in batch_ids(spark, edges_target))
-        if done:
+        if (has_batch(spark, sequences_target, batch_id)
+                and has_batch(spark, edges_target, batch_id)):
             return
         new_seqs = _sequence_rows(batch).cache()
         old_seqs = read_current(spark, sequences_target, SEQUENCE_SCHEMA, before=batch_id)

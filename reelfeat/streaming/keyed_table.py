@@ -57,11 +57,17 @@ def layout(spark: SparkSession, target: str) -> dict | None:
     return None if text is None else json.loads(text)
 
 
-def _ids(spark: SparkSession, target: str, kind: str) -> list[int]:
+def _ids(spark: SparkSession, target: str, kind: str, after: int = -1) -> list[int]:
+    """Ids above ``after`` whose folders are completely written; only those are looked into."""
     prefix = f"{kind}="
-    return sorted(int(name[len(prefix):]) for name in durable.children(spark, target)
-                  if name.startswith(prefix)
-                  and durable.complete_attempt(spark, f"{target}/{name}"))
+    named = (int(name[len(prefix):]) for name in durable.children(spark, target)
+             if name.startswith(prefix))
+    return sorted(i for i in named if i > after and has_batch(spark, target, i, kind))
+
+
+def has_batch(spark: SparkSession, target: str, batch_id: int, kind: str = "batch") -> bool:
+    """Whether micro-batch ``batch_id`` is completely written."""
+    return durable.complete_attempt(spark, _folder(target, kind, batch_id)) is not None
 
 
 def batch_ids(spark: SparkSession, target: str) -> list[int]:
@@ -96,7 +102,7 @@ def read_current(spark: SparkSession, target: str, schema: str | None = None,
     keep = (lambda i: True) if before is None else (lambda i: i < before)
     bases = [i for i in _ids(spark, target, "base") if keep(i)]
     start = bases[-1] if bases else -1
-    deltas = [i for i in batch_ids(spark, target) if keep(i) and i > start]
+    deltas = [i for i in _ids(spark, target, "batch", after=start) if keep(i)]
     paths = ([durable.complete_attempt(spark, _folder(target, "base", start))] if bases else [])
     paths += [durable.complete_attempt(spark, _folder(target, "batch", i)) for i in deltas]
     if not paths:
@@ -117,8 +123,8 @@ def write_delta(spark: SparkSession, target: str, keys: list[str], batch_id: int
     durable.write_once(spark, _folder(target, "batch", batch_id),
                        lambda: rows.withColumn("_batch", F.lit(batch_id).cast("long")))
     bases = [i for i in _ids(spark, target, "base") if i <= batch_id]
-    pending = [i for i in batch_ids(spark, target)
-               if i <= batch_id and (not bases or i > bases[-1])]
+    pending = [i for i in _ids(spark, target, "batch", after=bases[-1] if bases else -1)
+               if i <= batch_id]
     if len(pending) >= compact_every:
         durable.write_once(
             spark, _folder(target, "base", batch_id),
@@ -132,7 +138,7 @@ def keyed_upsert(target: str, keys: list[str], mode: str = "last",
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in batch_ids(spark, target):
+        if has_batch(spark, target, batch_id):
             return
         write_delta(spark, target, keys, batch_id, batch, mode, compact_every)
 
