@@ -12,6 +12,7 @@ executors then number the pieces of each length and look up their places.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ from reelfeat.llm.tables import read_table, settled
 
 CAPACITY = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Fillings tried before the search keeps its incumbent.
+#: Fillings tried after the first complete plan before the search keeps its incumbent.
 SEARCH_STEPS = 4_000
 #: Texts tokenised in one go, and words remembered by a worker.
 WORD_MEMORY = 400_000
@@ -149,52 +150,69 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     return docs.select(id_col, text_col).mapInArrow(cut, schema)
 
 
-def fillings(counts: np.ndarray, largest: int, capacity: int) -> list[Filling]:
+def _up_to(bits: int, most: int) -> int:
+    """``bits`` shifted up by every number from 0 to ``most``."""
+    done = 0
+    while done < most:
+        step = min(done + 1, most - done)
+        bits |= bits << step
+        done += step
+    return bits
+
+
+def fillings(counts: np.ndarray, largest: int, capacity: int) -> Iterator[Filling | None]:
     """Undominated fillings around one piece of length ``largest``, least waste first.
 
-    A filling is dominated when the same room takes a larger piece or the same
-    pieces with less waste; so for each number of companions (none to three)
-    only the fullest is kept, with the largest pieces first among equals.
+    A filling is dominated when one piece left over could take the place of some
+    of its pieces without being smaller.  Fillings have any number of pieces; with
+    equal waste, those with the largest pieces come first.  ``None`` stands for a
+    dominated branch, so that the caller can stop; it never comes first.
     """
     left = counts.copy()
     left[largest] -= 1
     room = capacity - largest
-    usable = np.flatnonzero(left[:room + 1])
-    if not len(usable):
-        return [(largest,)]
-    found = [(largest, int(usable[-1]))]
-
-    def pair(space: int, taken: int) -> Filling | None:
-        """The two pieces that fill ``space`` best, none larger than ``taken``."""
-        a = usable[usable <= min(space, taken)][::-1]
-        if not len(a):
-            return None
-        at = np.searchsorted(usable, np.minimum(a, space - a), "right") - 1
-        b = np.where(at >= 0, usable[at], 0)
-        single = (a == b) & (left[a] < 2)
-        below = usable[np.maximum(at - 1, 0)]
-        b = np.where(single, np.where(at > 0, below, 0), b)
-        total = np.where(b > 0, a + b, 0)
-        best = int(np.argmax(total))
-        return (int(a[best]), int(b[best])) if total[best] else None
-
-    if found[0][1] < room:
-        if two := pair(room, room):
-            found.append((largest, *two))
-        if max(map(sum, found)) < capacity:
-            best: Filling | None = None
-            for a in usable[::-1][:64].tolist():
-                left[a] -= 1
-                two = pair(room - a, a)
-                if two and all(left[x] >= two.count(x) for x in two) and (
-                        best is None or a + sum(two) > sum(best)):
-                    best = (a, *two)
-                left[a] += 1
-                if best and sum(best) == room:
-                    break
-            if best:
-                found.append((largest, *best))
-    return sorted(found, key=lambda f: (-sum(f), len(f)))
+    sizes = np.flatnonzero(left[:room + 1]).tolist()
+    have = left[sizes].tolist()
+    # Bit s of sums[i] is set if pieces of the i smallest lengths can add up to s.
+    sums = [1]
+    for size, n in zip(sizes, have, strict=True):
+        bits, n, some = sums[-1], min(n, room // size), 1
+        while n:
+            bits |= bits << min(some, n) * size
+            n, some = n - min(some, n), 2 * some
+        sums.append(bits & ((1 << room + 1) - 1))
+    there = sum(1 << size for size in sizes)
+
+    def ways(total: int, lengths: int, waste: int, free: int, one: int,
+             more: int) -> Iterator[Filling | None]:
+        """Pieces of the smallest ``lengths`` lengths that add up to ``total``.
+
+        ``free`` has the lengths left over, ``one`` those taken, ``more`` the sums of two or more.
+        """
+        if not total:
+            yield None if free & (_up_to(1, waste) - 1) else ()
+            return
+        for i in range(min(lengths, bisect_right(sizes, total)), 0, -1):
+            if not sums[i] >> total & 1:
+                return
+            size = sizes[i - 1]
+            for n in range(min(have[i - 1], total // size), 0, -1):
+                if not sums[i - 1] >> total - n * size & 1:
+                    continue
+                now, single, several = free & ~(1 << size) if n == have[i - 1] else free, one, more
+                for _ in range(n):
+                    several |= (single | several) << size
+                    single |= 1 << size
+                if now & (_up_to(several, waste) | (_up_to(single << 1, waste - 1) if waste else 0)):
+                    yield None
+                    continue
+                for rest in ways(total - n * size, i - 1, waste, now, single, several):
+                    yield None if rest is None else (size,) * n + rest
+
+    for total in range(room, -1, -1):
+        if sums[-1] >> total & 1:
+            for rest in ways(total, len(sizes), room - total, there, 0, 0):
+                yield None if rest is None else (largest, *rest)
 
 
 def least_sequences(counts: np.ndarray, capacity: int) -> int:
@@ -237,26 +255,33 @@ def plan_sequences(counts: np.ndarray, capacity: int,
     incumbent = best_fit(counts, capacity)
     fewest = sum(times for _, times in incumbent)
     # One entry for each choice on the way down: the counts and plan before it, fillings to try.
-    stack = [(counts, [], 0, 0, None)]
+    # The first way down is free: it takes the best filling each time and uses up a length.
+    stack, first = [(counts, [], 0, 0, None)], True
     while stack and fewest > bound and steps:
         left, plan, used, waste, choices = stack.pop()
         there = np.flatnonzero(left)
         if not len(there):
             if used < fewest:
                 incumbent, fewest = plan, used
+            first = False
             continue
         if choices is None:
             choices = fillings(left, int(there[-1]), capacity)
-        steps -= 1
-        filling, rest = choices[0], choices[1:]
-        if rest:
-            stack.append((left, plan, used, waste, rest))
+        steps -= not first
+        filling = next(choices, ())
+        if filling == ():
+            continue
+        stack.append((left, plan, used, waste, choices))
+        if filling is None:
+            continue
         times = min(int(left[x]) // filling.count(x) for x in set(filling))
         lost = waste + times * (capacity - sum(filling))
         if total + lost > (fewest - 1) * capacity:  # cannot beat the incumbent with that waste
             times = max(0, ((fewest - 1) * capacity - total - waste)
                         // max(1, capacity - sum(filling)))
             if not times:
+                stack.pop()  # later fillings waste as much or more
+                first = False
                 continue
             lost = waste + times * (capacity - sum(filling))
         after = left.copy()

@@ -90,6 +90,22 @@ def test_plan_uses_every_piece_and_beats_best_fit():
     assert sum(t for _, t in packing.plan_sequences(np.bincount([6, 5, 5, 4, 4, 6], minlength=16), 15)) == 2
 
 
+def test_plans_hold_sequences_of_many_pieces():
+    # Best fit needs three sequences here; two take five pieces each.
+    ten = np.bincount([500, 500, 400, 348, 300] * 2, minlength=2049)
+    assert sum(t for _, t in packing.plan_sequences(ten, 2048)) == 2
+    short = np.bincount(np.linspace(300, 500, 20_000).astype(int), minlength=2049)
+    plan = packing.plan_sequences(short, 2048)
+    assert sum(t for _, t in plan) <= 4_000 < sum(t for _, t in packing.best_fit(short, 2048))
+    assert sum(np.bincount(f, minlength=2049) * t for f, t in plan).tolist() == short.tolist()
+
+
+def test_fillings_leave_out_only_dominated_ones():
+    counts = np.bincount([9, 6, 5, 4, 3, 3, 2, 1], minlength=17)
+    # 9 + 7: 6 + 1 and 5 + 2 and 4 + 3 are full; in the others one piece could replace several.
+    assert [f for f in packing.fillings(counts, 9, 16) if f] == [(9, 6, 1), (9, 5, 2), (9, 4, 3)]
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, rng.normal(size=6).tolist()) for i in range(150)]
