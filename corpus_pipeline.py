@@ -16,10 +16,17 @@ from reelfeat.llm.tables import read_table, settled
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, or no letter in it.  Fill in missing ``lang``."""
+    """Set ``lang`` to the language whose profile a text fits; drop texts that fit none.
+
+    Texts without a letter fit none.  Where no row has a ``lang`` to learn from,
+    all texts with letters stay as they are.
+    """
     profiles = settled(language_id.learn_profiles(docs), "language-id")
-    found = language_id.identify(docs, profiles).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, profiles).where(
+        (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= language_id.LEAST_FIT))
+    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ from reelfeat.llm import words as W
 from reelfeat.llm.tables import read_table, settled, training_rows
 
 PROFILE = 300
+#: Score from which a text fits a profile.  Held-out texts in learned languages scored 0.41 or more;
+#: nine in ten longer texts in a language that was not learned scored less than 0.28.
+LEAST_FIT = 0.3
 UNDETERMINED = "und"
 _GRAM_BITS = 26
 
