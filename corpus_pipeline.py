@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage reads what the one before it wrote and returns the same columns;
-the last returns the places of the token pieces in the training sequences.
+the last returns the token pieces with their ids and places in the training
+sequences: a sequence's tokens are the ids of its pieces in order of ``offset``.
 """
 
 from __future__ import annotations
@@ -48,8 +49,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut documents into token pieces and pack these into sequences."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    pieces = packing.token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces)
+    return packing.pack(packing.token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -1,8 +1,14 @@
 """Stages of the corpus pipeline on made-up documents."""
 
+import os
 import random
+from collections import defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from reelfeat.llm import packing
 
 SPEECH = {"en": "the of and to that with this have from they".split(),
           "de": "der die und nicht mit eine über für auch wird".split()}
@@ -27,3 +33,21 @@ def test_profiles_decide_on_languages(spark):
 def test_texts_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12 34", None), (3, None, None)], DOCUMENT)
     assert [r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_sequences_hold_the_tokens(spark):
+    rng = random.Random(1)
+    texts = {i: speech(rng, "en") * (1 + i % 9) for i in range(40)}
+    found = corpus_pipeline.training_sequences(
+        spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "").collect()
+    sequences = defaultdict(bytes)
+    for r in sorted(found, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert len(sequences[r["sequence_id"]]) == 4 * r["offset"]
+        sequences[r["sequence_id"]] += r["ids"]
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    held = []
+    for raw in sequences.values():
+        ids = np.frombuffer(raw, "<u4")
+        held += [own.tolist() for own in np.split(ids, np.flatnonzero(ids == 0) + 1) if len(own)]
+    assert sorted(held) == sorted(
+        [*model.encode(t, add_special_tokens=False).ids, 0] for t in texts.values())
