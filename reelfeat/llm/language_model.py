@@ -2,9 +2,11 @@
 
 Word counts cover every training text.  The most frequent words, a bounded
 number, go to the workers with their exact counts; rarer words are looked up by
-a join.  Bigrams of frequent words are counted over all training texts too and
-stored in a Bloom filter once for each power of two that their count reaches,
+a join.  All bigrams are counted over all training texts too and stored in a
+Bloom filter once for each power of two that their count reaches, from one on,
 so a count is read by probing one power after the other until one is missing.
+The filter grows with the corpus: a small one goes to the workers, and a larger
+one is joined to the bigrams of the texts segment by segment.
 """
 
 from __future__ import annotations
@@ -22,9 +24,12 @@ from reelfeat.llm.tables import read_table, settled, training_rows
 
 #: Words whose exact counts are broadcast: 12 MB at most.
 FREQUENT_WORDS = 500_000
-#: The filter's bits are shared out over segments; it takes as many as its entries need, up to
-#: MOST_SEGMENTS (64 MB).  Bigrams of the lowest counts are left out where they would not fit.
-SEGMENT_BITS, MOST_SEGMENTS, BITS_PER_ENTRY, PROBES = 1 << 22, 128, 12, 4
+#: The filter's bits are shared out over as many segments as its entries need.
+SEGMENT_BITS, BITS_PER_ENTRY, PROBES = 1 << 22, 12, 4
+#: Segments that are broadcast at most: 128 MB.
+BROADCAST_SEGMENTS = 256
+#: Bigrams looked up in a segment by one task.
+LOOKUP_ROWS = 1_000_000
 #: Weight of the word frequencies against the bigram counts of a context.
 PRIOR = 500.0
 END = np.uint64(0x452821E638D01377)
@@ -152,14 +157,18 @@ def lowest_level(entries: DataFrame, most: int) -> tuple[int, int]:
 
 @dataclass
 class Model:
-    """Word counts of the training texts, the frequent ones again as arrays, and the filter."""
+    """Word counts of the training texts, the frequent ones again as arrays, and the filter.
+
+    ``bits`` has all segments of the filter, or is None if they are too many to broadcast.
+    """
 
     counts: DataFrame
     total: int
     distinct: int
     frequent: tuple[np.ndarray, np.ndarray]
-    bits: np.ndarray
+    filter: DataFrame
     segments: int
+    bits: np.ndarray | None
 
 
 def bigrams(hashed: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,39 +186,54 @@ def fit(docs: DataFrame) -> Model:
     level, _ = lowest_level(counts, FREQUENT_WORDS)
     table = counts.where(F.col("n") >= F.lit(2) ** level).toPandas()
     frequent = table["key"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    # A bigram has no more entries than occurrences.
+    segments = -(-total * BITS_PER_ENTRY // SEGMENT_BITS)
+    parts = settled(filter_segments(docs, segments), "language-model")
+    bits = None
+    if segments <= BROADCAST_SEGMENTS:
+        bits = np.zeros((segments, SEGMENT_BITS // 8), dtype=np.uint8)
+        for r in parts.toLocalIterator():
+            bits[r["segment"]] = np.frombuffer(r["bits"], np.uint8)
+        bits = bits.ravel()
+    return Model(counts, total, distinct, frequent, parts, segments, bits)
 
-    def pairs(block: W.Block) -> np.ndarray:
-        hashed, bounds = tokens(block)
-        known = _table(shared).find(hashed) > 0
-        keys, at = bigrams(hashed, bounds)
-        return keys[known[at] & known[at - 1]]
 
-    stored = settled(counted(docs, pairs).where("n > 1"), "language-model")
-    orders = stored.groupBy(F.floor(F.log2("n")).alias("level")).agg(F.count("*").alias("rows"))
-    entries, least = 0, 64
-    for r in sorted(orders.collect(), reverse=True):
-        if (entries + r["level"] * r["rows"]) * BITS_PER_ENTRY > MOST_SEGMENTS * SEGMENT_BITS:
-            break
-        entries, least = entries + r["level"] * r["rows"], r["level"]
-    segments = -(-entries * BITS_PER_ENTRY // SEGMENT_BITS)
-    if not segments:
-        return Model(counts, total, distinct, frequent, np.zeros(0, np.uint8), 0)
+def filter_segments(docs: DataFrame, segments: int) -> DataFrame:
+    """(segment, bits) of the filter that holds all bigrams of ``docs``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+
+        def flush() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            there, first = np.unique(_segment(keys, segments), return_index=True)  # keys are in order
+            cuts = [*first.tolist(), len(keys)]
+            spans = list(zip(cuts[:-1], cuts[1:], strict=True))
+            n = n.astype(np.uint32)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(there), pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+                 pa.array([n[a:b].tobytes() for a, b in spans], pa.binary())], ["segment", "keys", "n"])
+
+        for batch in batches:
+            for block in W.blocks(batch.column(0)):
+                held.append(bigrams(*tokens(block))[0])
+                rows += len(held[-1])
+                if rows >= _SORT_ROWS:
+                    yield flush()
+                    rows = 0
+        if rows:
+            yield flush()
 
     def build(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        keys = rows["key"].to_numpy().view(np.uint64)
+        keys, at = np.unique(np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64),
+                             return_inverse=True)
+        n = np.bincount(at, np.frombuffer(b"".join(rows["n"].to_pylist()), np.uint32))
         return pa.table({"segment": [key[0].as_py()],
-                         "bits": [filter_segment(keys, rows["level"].to_numpy())]})
+                         "bits": [filter_segment(keys, np.frexp(n)[1])]})
 
-    high = F.shiftrightunsigned("key", 32)
-    parts = (stored.where(F.col("n") >= F.lit(2) ** least)
-             .select("key", F.floor(F.log2("n")).alias("level"),
-                     F.shiftrightunsigned(high * segments, 32).alias("segment"))
-             .groupBy("segment").applyInArrow(build, "segment long, bits binary"))
-    bits = np.zeros((segments, SEGMENT_BITS // 8), dtype=np.uint8)
-    for r in parts.toLocalIterator():
-        bits[r["segment"]] = np.frombuffer(r["bits"], np.uint8)
-    return Model(counts, total, distinct, frequent, bits.ravel(), segments)
+    return (docs.select("text").mapInArrow(run, "segment long, keys binary, n binary")
+            .groupBy("segment").applyInArrow(build, "segment long, bits binary"))
 
 
 _TABLES: dict[int, Counts] = {}
@@ -224,16 +248,51 @@ def _table(shared) -> Counts:
     return _TABLES[key]
 
 
+def _distinct(document: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each key in each document, and how often it occurs there."""
+    order = np.lexsort((keys, document))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (keys[order][1:] != keys[order][:-1]) | (document[order][1:] != document[order][:-1])
+    return order[new], np.diff(np.append(np.flatnonzero(new), len(order)))
+
+
+def looked_up(rows: DataFrame, model: Model) -> DataFrame:
+    """Bigram rows that the filter has, with their level, read where a segment and its rows meet.
+
+    Segments with many rows are read by several tasks.
+    """
+    high = F.shiftrightunsigned("pair", 32)
+    rows = rows.withColumn("segment", F.shiftrightunsigned(high * model.segments, 32))
+    shares = rows.groupBy("segment").agg(F.ceil(F.count("*") / LOOKUP_ROWS).alias("shares"))
+    dealt = rows.join(F.broadcast(shares), "segment").withColumn(  # one row for each segment
+        "share", F.pmod(F.xxhash64("text_key", "pair"), "shares")).drop("shares")
+    parts = model.filter.join(F.broadcast(shares), "segment").select(
+        "segment", F.explode(F.expr("sequence(0L, shares - 1)")).alias("share"), "bits")
+    names = [c for c in rows.columns if c != "segment"]
+
+    def read(left: pa.Table, right: pa.Table) -> pa.Table:
+        left = left.select(names)
+        if not left.num_rows or not right.num_rows:
+            return left.slice(0, 0)
+        level = read_levels(np.frombuffer(right["bits"][0].as_py(), np.uint8), 1,
+                            left["pair"].to_numpy().view(np.uint64))
+        left = left.set_column(names.index("level"), "level", pa.array(level))
+        return left.filter(pa.array(level > 0))
+
+    return dealt.groupBy("segment", "share").cogroup(parts.groupBy("segment", "share")).applyInArrow(
+        read, rows.select(names).schema)
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for each row of ``docs``.
 
-    ``base_score`` sums log10 of the add-one word frequencies.  ``score`` takes
-    the bigram's share of its first word's count where the filter has the bigram,
-    and else the word's own frequency, scaled by the weight the context leaves.
+    ``base_score`` sums log10 of the add-one word frequencies.  ``score`` adds
+    ``PRIOR`` times the word's frequency to the count of its bigram, and divides
+    by the count of the word before and ``PRIOR``.
     Null and empty texts are one end token.  Repeated rows each get a result.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(model.frequent)
-    bits, segments = docs.sparkSession.sparkContext.broadcast(model.bits), model.segments
+    context = docs.sparkSession.sparkContext
+    frequent, bits, segments = context.broadcast(model.frequent), context.broadcast(model.bits), model.segments
     floor = np.log10(model.total + model.distinct + 1)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -245,53 +304,87 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 base = np.where(count > 0, np.log10(count + 1.0) - floor, 0.0)
                 own = base.copy()
                 keys, at = bigrams(hashed, bounds)
-                before = count[at - 1]
-                both = (before > 0) & (count[at] > 0)
-                level = np.zeros(len(at), dtype=np.int64)
-                level[both] = read_levels(bits.value, segments, keys[both])
-                pair = np.minimum(1.4 * 2.0 ** level, np.minimum(before, count[at]))
-                context = np.log10(before + PRIOR)
-                own[at] = np.where(level > 0, np.log10(np.maximum(pair, 1)) - context, np.where(
-                    before > 0, own[at] + np.log10(PRIOR) - context, own[at]))
+                before, after = count[at - 1], count[at]
+                own[at] -= np.where(before > 0, np.log10(before / PRIOR + 1), 0.0)
+                both = (before > 0) & (after > 0)
+                if bits.value is None:
+                    level, away = np.zeros(len(at), dtype=np.int64), np.arange(len(at))
+                else:
+                    level = read_levels(bits.value, segments, keys)
+                    pair = np.minimum(np.where(level > 1, 0.7 * 2.0 ** level, level),
+                                      np.minimum(before, after))
+                    own[at] += np.where(both, np.log10(1 + pair / PRIOR * 10 ** -base[at]), 0.0)
+                    away = np.flatnonzero((level > 0) & ~both)
                 n = np.diff(bounds)
                 document = np.repeat(np.arange(block.size), n)
                 text_key = np.add.reduceat(W.mix(hashed + np.arange(len(hashed), dtype=np.uint64)
                                                  - bounds[document].astype(np.uint64)), bounds[:-1])
-                # Rare words leave as rows of their own, with a weight for each time they occur.
+                # Rare words leave as rows of their own, with a weight for each time they occur, and
+                # so do bigrams that need the count of a rare word or a segment that is not here.
                 rare = np.flatnonzero(count == 0)
-                order = rare[np.lexsort((hashed[rare], document[rare]))]
-                new = np.ones(len(order), dtype=bool)
-                new[1:] = (hashed[order][1:] != hashed[order][:-1]) | (
-                    document[order][1:] != document[order][:-1])
-                first = order[new]
-                times = np.diff(np.append(np.flatnonzero(new), len(order)))
-                owner = np.concatenate([np.arange(block.size), document[first]])
-                zeros, gaps = np.zeros(len(first)), np.zeros(len(first), np.int64)
-                word = np.concatenate([np.zeros(block.size, np.uint64), hashed[first]])
+                first, times = _distinct(document[rare], hashed[rare])
+                first = rare[first]
+                some, often = _distinct(document[at[away]], keys[away])
+                some = away[some]
+                second = at[some]
+                owner = np.concatenate([np.arange(block.size), document[first], document[second]])
+                rows, words, pairs = block.size, len(first), len(some)
+
+                def column(whole, word, pair) -> np.ndarray:
+                    return np.concatenate([np.broadcast_to(x, k) for x, k in (
+                        (whole, rows), (word, words), (pair, pairs))])
+
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(owner + block.first)),
                     pa.array(W.signed(text_key[owner])),
-                    pa.array(W.signed(word), mask=np.arange(len(word)) < block.size),
-                    pa.array(np.concatenate([n, times])),
-                    pa.array(np.concatenate([np.add.reduceat((count > 0).astype(np.int64),
-                                                             bounds[:-1]), gaps])),
-                    pa.array(np.concatenate([np.add.reduceat(base, bounds[:-1]), zeros])),
-                    pa.array(np.concatenate([np.add.reduceat(own, bounds[:-1]), zeros])),
-                ], names=["doc_id", "text_key", "word", "n", "known", "base", "own"])
+                    pa.array(column(0, 1, 2)),
+                    pa.array(W.signed(column(_U(0), hashed[first], np.where(
+                        after[some] > 0, _U(0), hashed[second])))),
+                    pa.array(W.signed(column(_U(0), _U(0), np.where(
+                        before[some] > 0, _U(0), hashed[second - 1])))),
+                    pa.array(W.signed(column(_U(0), _U(0), keys[some] if bits.value is None else _U(0)))),
+                    pa.array(column(0, 0, level[some])),
+                    pa.array(column(0, 0, after[some])),
+                    pa.array(column(0, 0, before[some])),
+                    pa.array(column(n, times, often)),
+                    pa.array(column(np.add.reduceat((count > 0).astype(np.int64), bounds[:-1]), 0, 0)),
+                    pa.array(column(np.add.reduceat(base, bounds[:-1]), 0.0, 0.0)),
+                    pa.array(column(np.add.reduceat(own, bounds[:-1]), 0.0, 0.0)),
+                ], names=["doc_id", "text_key", "kind", "word", "previous", "pair", "level", "count",
+                          "before", "n", "known", "base", "own"])
 
     rows = docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, text_key long, word long, n long, known long, base double, own double")
+        run, f"doc_id {kind}, text_key long, kind long, word long, previous long, pair long, level long, "
+        "count long, before long, n long, known long, base double, own double")
     rows = settled(rows, "language-model")
-    rare = (rows.where("word IS NOT NULL")
-            .join(model.counts.select(F.col("key").alias("word"), F.col("n").alias("c")), "word", "left")
-            .withColumn("part", F.col("n") * (F.log10(F.coalesce("c", F.lit(0)) + 1.0) - F.lit(floor)))
+    counts = model.counts.select(F.col("key").alias("word"), F.col("n").alias("c"))
+    c, n = F.coalesce("c", F.lit(0)), F.col("n")
+    # Every word but the end of a text has another after it.
+    follows = F.when(F.col("word") == int(END.view(np.int64)), 0).otherwise(n)
+    rare = (rows.where("kind = 1").join(counts, "word", "left")
+            .withColumn("part", n * (F.log10(c + 1.0) - F.lit(floor)))
             .select("doc_id", "text_key", F.lit(0).alias("rows"), F.lit(0).alias("n"),
-                    F.when(F.col("c") > 0, F.col("n")).otherwise(0).alias("known"),
-                    F.col("part").alias("base"), F.col("part").alias("own")))
-    whole = rows.where("word IS NULL").select("doc_id", "text_key", F.lit(1).alias("rows"), "n",
-                                              "known", "base", "own")
+                    F.when(F.col("c") > 0, n).otherwise(0).alias("known"), F.col("part").alias("base"),
+                    (F.col("part") - follows * F.log10(c / PRIOR + 1)).alias("own")))
+    pairs = rows.where("kind = 2")
+    if model.bits is None:
+        pairs = looked_up(pairs, model)
+    # Words with a known count get a key that spreads them and that no word has.
+    pairs = pairs.withColumns({
+        "word": F.when(F.col("count") > 0, F.xxhash64("text_key", "previous", "pair")).otherwise(F.col("word")),
+        "previous": F.when(F.col("before") > 0, F.xxhash64("text_key", "word", "pair")).otherwise(
+            F.col("previous"))})
+    after, before = F.greatest("count", c), F.greatest("before", F.coalesce("c1", F.lit(0)))
+    pair = F.least(F.when(F.col("level") > 1, 0.7 * F.pow(F.lit(2.0), "level")).otherwise(1.0), after, before)
+    pairs = (pairs.join(counts, "word", "left")
+             .join(counts.toDF("previous", "c1"), "previous", "left")
+             .select("doc_id", "text_key", F.lit(0).alias("rows"), F.lit(0).alias("n"),
+                     F.lit(0).alias("known"), F.lit(0.0).alias("base"),
+                     (n * F.log10(1 + pair / PRIOR * 10 ** float(floor) / (after + 1))).alias("own")))
+    whole = rows.where("kind = 0").select("doc_id", "text_key", F.lit(1).alias("rows"), "n",
+                                          "known", "base", "own")
     # Equal rows add up to a multiple of the same sums.
-    each = whole.unionByName(rare).groupBy("doc_id", "text_key").agg(
+    each = whole.unionByName(rare).unionByName(pairs).groupBy("doc_id", "text_key").agg(
         *[F.sum(c).alias(c) for c in ("rows", "n", "known", "base", "own")])
     return each.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int")))).select(
         "doc_id", (F.col("n") / F.col("rows")).cast("long").alias("n_tokens"),

@@ -55,6 +55,32 @@ def test_bigrams_help_on_held_out_texts(spark):
     assert score > base * 0.75
 
 
+@pytest.mark.parametrize("frequent, broadcast", [(500_000, 256), (3, 256), (3, 0), (500_000, 0)])
+def test_every_bigram_counts(spark, monkeypatch, frequent, broadcast):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(language_model, "BROADCAST_SEGMENTS", broadcast)
+    monkeypatch.setattr(language_model, "LOOKUP_ROWS", 50)
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words[int(60 * rng.random() ** 3)] for _ in range(30)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = language_model.score(docs, language_model.fit(docs.where("doc_id < 30"))).collect()
+    single, double = Counter(), Counter()
+    for text in texts[:30]:
+        single.update(tokens(text))
+        double.update(zip(tokens(text), tokens(text)[1:]))
+    total = sum(single.values()) + len(single) + 1
+    assert 1 in double.values() and len(found) == 40
+    for r in found:
+        own = tokens(texts[r["doc_id"]])
+        wanted = math.log10((single[own[0]] + 1) / total)
+        for a, b in zip(own, own[1:]):
+            n, share = double[a, b], language_model.PRIOR * (single[b] + 1) / total
+            near = min(1.4 * 2 ** int(math.log2(n)), single[a], single[b]) if n > 1 else n
+            wanted += math.log10((near + share) / (single[a] + language_model.PRIOR))
+        assert r["score"] == pytest.approx(wanted, abs=0.01)
+
+
 def test_filter_reads_levels_back():
     rng = np.random.default_rng(0)
     keys = rng.integers(0, 1 << 63, 5000, dtype=np.uint64)
