@@ -213,11 +213,23 @@ def links_within(alike: DataFrame, components: DataFrame, docs: DataFrame,
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        keys = shingles(next(W.blocks(table["text"], 1 << 62)))
-        owner = (keys >> np.uint64(_HASH_BITS)).astype(np.int64)
-        n = table.num_rows
+        ids, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
+        owners, values = [], []
+        for block in W.blocks(table["text"]):
+            keys = shingles(block)
+            owners.append((keys >> np.uint64(_HASH_BITS)).astype(np.int64) + block.first)
+            values.append(keys & _HASH)
+        owner, value = np.concatenate(owners), np.concatenate(values)
+        # Rows that share an id and a shingle set are compared once.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(value))])
+        sets = np.diff(sums[np.searchsorted(owner, np.arange(table.num_rows + 1))])
+        _, rows = np.unique(np.stack([ids, W.signed(sets)]), axis=1, return_index=True)
+        ids, component, n = ids[rows], component[rows], len(rows)
+        number = np.full(table.num_rows, -1)
+        number[rows] = np.arange(n)
+        owner, value = number[owner][number[owner] >= 0], value[number[owner] >= 0]
         size = np.bincount(owner, minlength=n)
-        _, column, times = np.unique(keys & _HASH, return_inverse=True, return_counts=True)
+        _, column, times = np.unique(value, return_inverse=True, return_counts=True)
         column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
         order = np.argsort(column, kind="stable")
         order = order[column[order] >= 0]
@@ -227,11 +239,9 @@ def links_within(alike: DataFrame, components: DataFrame, docs: DataFrame,
             there = np.zeros((n, 4096), dtype=np.float32)
             there[owner[order[a:b]], column[order[a:b]] - first] = 1
             both += there @ there.T
-        component = table["component"].to_numpy()
         u, v = np.nonzero((both > 0) & (100 * both >= percent * (size[:, None] + size - both))
                           & (component[:, None] > component))
         _, first = np.unique(np.stack([component[u], component[v]]), axis=1, return_index=True)
-        ids = table["doc_id"].to_numpy()
         return pa.table({"u": ids[u[first]], "v": ids[v[first]]})
 
     return (dealt.join(docs, "doc_id").select("grp", "one", "two", "doc_id", "component", "text")

@@ -196,6 +196,14 @@ def test_links_beyond_the_first_member_are_found(spark):
     assert len({tuple(r) for r in near_dedup.centre_pairs(mixed).collect()}) in (2, 3)
 
 
+def test_repeated_rows_hide_no_links(spark):
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(i, text) for i in [1] * 9000 + [2, 3, 4, 5, 6, 7]], "doc_id long, text string")
+    alike = spark.range(1, 8).selectExpr("id AS node", "1L AS component")
+    found = near_dedup.links_within(alike, alike.limit(0), docs, 0.8)
+    assert {tuple(r) for r in found.collect()} == {(u, v) for u in range(1, 8) for v in range(1, u)}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = dict(components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect())
