@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
 TABLES = ["ratings", "movies", "survey_responses", "text_lines", "embeddings"]
 
 
+def data_root() -> Path:
+    """The folder that holds the tables of every scale."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from compare import data_root
 from reelfeat.operators import survey
 from reelfeat.plans import embedding_jobs, survey_jobs
 
@@ -100,8 +101,6 @@ def test_neighbours_exclude_query_and_are_ranked(spark, sf0001):
 
 
 def test_classifier_generalizes(spark):
-    from conftest import data_root
-
     folder = str(data_root() / "sf0.1")
     out = survey_jobs.survey_classifier_job(spark, folder).cache()
     n = out.count()
