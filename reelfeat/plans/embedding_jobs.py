@@ -1,5 +1,8 @@
 """Embedding jobs: Item2Vec over liked sequences, DeepWalk over weighted walks,
-neighbour search and CSV export of embedding tables."""
+neighbour search and CSV export of embedding tables.
+
+``partitions`` is the number of parts that Word2Vec trains in parallel; more of
+them finish sooner and learn a little less from each pass."""
 
 from __future__ import annotations
 
@@ -39,15 +42,17 @@ def fit_item2vec(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
     return emb.fit_word2vec(sentences, "sequence", seed=seed, **params)
 
 
-def _saved(spark: SparkSession, model: Word2VecModel, job: str) -> tuple[str, Word2VecModel]:
-    run = new_run_dir(spark, job)
+def _saved(spark: SparkSession, model: Word2VecModel, job: str,
+           target: str | None = None) -> tuple[str, Word2VecModel]:
+    run = target or new_run_dir(spark, job)
     model.save(f"{run}/model")
     return run, Word2VecModel.load(f"{run}/model")
 
 
-def item2vec_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Skip-gram movie vectors from liked sequences; the fitted model is saved."""
-    _, model = _saved(spark, fit_item2vec(spark, folder), "item2vec")
+def item2vec_vectors(spark: SparkSession, folder: str, target: str | None = None,
+                     partitions: int = WORD2VEC["partitions"]) -> DataFrame:
+    """Skip-gram movie vectors from liked sequences; the fitted model is saved as ``target``/model."""
+    _, model = _saved(spark, fit_item2vec(spark, folder, partitions=partitions), "item2vec", target)
     return emb.item_vectors(model)
 
 
@@ -71,10 +76,12 @@ def neighbour_table(vectors: DataFrame, query: str | None,
     return out
 
 
-def item2vec_neighbours(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
+def item2vec_neighbours(spark: SparkSession, folder: str, query: str | None = None,
+                        partitions: int = WORD2VEC["partitions"]) -> DataFrame:
     """The 20 and 10 nearest movies to ``query`` (default: the most-liked movie)."""
     query = query or most_liked_movie(spark, folder)
-    return neighbour_table(emb.item_vectors(fit_item2vec(spark, folder)), query)
+    return neighbour_table(emb.item_vectors(
+        fit_item2vec(spark, folder, partitions=partitions)), query)
 
 
 #: Stands for null in CSV files, so that an empty text stays one.
@@ -88,11 +95,16 @@ def write_vectors_csv(vectors: DataFrame, path: str, key: str = "movie_id",
      .write.option("header", "true").option("nullValue", NO_VALUE).csv(path))
 
 
-def item2vec_embeddings_job(spark: SparkSession, folder: str,
-                            query: str | None = None) -> DataFrame:
-    """Fit Item2Vec, save the model, export vectors as CSV and the query's neighbours."""
+def item2vec_embeddings_job(spark: SparkSession, folder: str, query: str | None = None,
+                            target: str | None = None,
+                            partitions: int = WORD2VEC["partitions"]) -> DataFrame:
+    """Fit Item2Vec, save the model, export vectors as CSV and the query's neighbours.
+
+    These go below ``target``, by default a new folder.
+    """
     query = query or most_liked_movie(spark, folder)
-    run, model = _saved(spark, fit_item2vec(spark, folder), "item2vec_job")
+    run, model = _saved(spark, fit_item2vec(spark, folder, partitions=partitions),
+                        "item2vec_job", target)
     vectors = emb.item_vectors(model).cache()
     write_vectors_csv(vectors, f"{run}/vectors_csv")
     neighbour_table(vectors, query).write.parquet(f"{run}/neighbours")
@@ -107,25 +119,31 @@ def walk_corpus(spark: SparkSession, folder: str, state_dir: str, n: int = 20000
 
 
 def fit_deepwalk(spark: SparkSession, folder: str, state_dir: str,
-                 seed: int = DEFAULT_SEED) -> Word2VecModel:
+                 seed: int = DEFAULT_SEED,
+                 partitions: int = WORD2VEC["partitions"]) -> Word2VecModel:
     walks = walk_corpus(spark, folder, state_dir, seed=seed).select("path")
-    return emb.fit_word2vec(walks, "path", seed=seed, **WORD2VEC)
+    return emb.fit_word2vec(walks, "path", seed=seed, **dict(WORD2VEC, partitions=partitions))
 
 
-def deepwalk_vectors(spark: SparkSession, folder: str) -> DataFrame:
+def deepwalk_vectors(spark: SparkSession, folder: str,
+                     partitions: int = WORD2VEC["partitions"]) -> DataFrame:
+    """Skip-gram movie vectors from weighted random walks over the transition graph."""
     run = new_run_dir(spark, "deepwalk")
-    return emb.item_vectors(fit_deepwalk(spark, folder, run))
+    return emb.item_vectors(fit_deepwalk(spark, folder, run, partitions=partitions))
 
 
-def deepwalk_neighbours(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
+def deepwalk_neighbours(spark: SparkSession, folder: str, query: str | None = None,
+                        partitions: int = WORD2VEC["partitions"]) -> DataFrame:
     """The 20 and 10 nearest movies to ``query`` in the random-walk embedding."""
     query = query or most_liked_movie(spark, folder)
     run = new_run_dir(spark, "deepwalk")
-    return neighbour_table(emb.item_vectors(fit_deepwalk(spark, folder, run)), query)
+    return neighbour_table(emb.item_vectors(
+        fit_deepwalk(spark, folder, run, partitions=partitions)), query)
 
 
 def deepwalk_embeddings_job(spark: SparkSession, folder: str, query: str | None = None,
-                            state_dir: str | None = None) -> DataFrame:
+                            state_dir: str | None = None,
+                            partitions: int = WORD2VEC["partitions"]) -> DataFrame:
     """Edges kept, walks saved, model saved, vectors written as CSV.
 
     After a stop, a run with the same ``state_dir`` resumes the walks; by
@@ -133,7 +151,7 @@ def deepwalk_embeddings_job(spark: SparkSession, folder: str, query: str | None
     """
     query = query or most_liked_movie(spark, folder)
     run = state_dir or new_run_dir(spark, "deepwalk_job")
-    model = fit_deepwalk(spark, folder, run)
+    model = fit_deepwalk(spark, folder, run, partitions=partitions)
     run = f"{run}/results-{uuid.uuid4().hex}"
     model.save(f"{run}/model")
     vectors = emb.item_vectors(Word2VecModel.load(f"{run}/model")).cache()
@@ -142,6 +160,22 @@ def deepwalk_embeddings_job(spark: SparkSession, folder: str, query: str | None
     return vectors
 
 
+def user_embeddings_job(spark: SparkSession, folder: str, target: str | None = None,
+                        partitions: int = WORD2VEC["partitions"]) -> DataFrame:
+    """Users in the movie embedding space: the mean vector of the movies they liked.
+
+    ``movie_vectors`` and ``user_vectors`` go below ``target``, by default a new folder.
+    """
+    run = target or new_run_dir(spark, "user_embeddings")
+    emb.item_vectors(fit_item2vec(spark, folder, partitions=partitions)).write.parquet(
+        f"{run}/movie_vectors")
+    vectors = spark.read.parquet(f"{run}/movie_vectors").withColumn(
+        "movie_id", F.col("movie_id").cast("long"))
+    emb.mean_vectors(liked(spark, folder), vectors, WORD2VEC["dim"]).write.parquet(
+        f"{run}/user_vectors")
+    return spark.read.parquet(f"{run}/user_vectors")
+
+
 def vector_to_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding as comma-joined components (the export text form) and its length."""
     e = read_embeddings(spark, folder)

@@ -25,6 +25,8 @@ def expected_sql(job: str) -> str:
         return text
     ctes = ",\n".join(_fragment(n) for n in first[len("-- with:"):].split())
     body = rest.strip()
+    if body.startswith("WITH RECURSIVE"):
+        return f"WITH RECURSIVE {ctes},\n{body[len('WITH RECURSIVE'):].lstrip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"

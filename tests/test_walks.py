@@ -47,6 +47,14 @@ def test_walks_do_not_depend_on_partitioning_and_resume(spark, small_graph):
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, a.collect()))
 
 
+def test_state_of_another_graph_is_refused(spark, small_graph):
+    state = f"{fresh_dir()}/w"
+    walks.random_walks(small_graph, state, n=50, length=2, seed=3)
+    other = small_graph.withColumn("weight", F.col("weight") + 1)
+    with pytest.raises(ValueError, match="another graph"):
+        walks.random_walks(other, state, n=50, length=2, seed=3)
+
+
 def test_empty_graph_gives_no_walks(spark):
     empty = spark.createDataFrame([], "src string, dst string, weight bigint")
     assert walks.random_walks(empty, f"{fresh_dir()}/w", n=10, length=5, seed=1).count() == 0
