@@ -21,6 +21,8 @@ from reelfeat.llm.tables import SPACES, read_table, settled
 
 #: Digests that one filter holds.
 FILTER_KEYS = 100_000
+#: Groups of ids, at most so many of which are sent to every task to pick out the texts to compare.
+ID_GROUPS = 1 << 20
 
 
 def normal_text(column) -> F.Column:
@@ -65,18 +67,27 @@ def take_snapshot(rows: DataFrame) -> Snapshot:
 
 
 def screened(entries: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """Entries of a new batch whose digest may be in the snapshot."""
+    """Entries of a new batch whose digest may be in the snapshot.
+
+    Each part's entries are cut into slices of about ``FILTER_KEYS``, each of which
+    gets the part's filter, so that a small snapshot spreads a large batch too.
+    """
     schema = entries.schema
+    slices = -(-entries.count() // (snapshot.parts * FILTER_KEYS)) or 1
 
     def probe(left: pa.Table, right: pa.Table) -> pa.Table:
         if not right.num_rows or not left.num_rows:
-            return left.slice(0, 0).drop_columns("part")
+            return left.slice(0, 0).drop_columns(["part", "slice"])
         keys = left["key"].to_numpy().view(np.uint64)
         there = fuse_filter.contains(right["filter"][0].as_py(), keys)
-        return left.filter(pa.array(there)).drop_columns("part")
+        return left.filter(pa.array(there)).drop_columns(["part", "slice"])
 
-    return (entries.withColumn("part", F.pmod("key", F.lit(snapshot.parts))).groupBy("part")
-            .cogroup(snapshot.filters.groupBy("part")).applyInArrow(probe, schema))
+    filters = snapshot.filters.withColumn(
+        "slice", F.explode(F.sequence(*(F.lit(i).cast("long") for i in (0, slices - 1)))))
+    return (entries.withColumns({"part": F.pmod("key", F.lit(snapshot.parts)),
+                                 "slice": F.pmod(F.xxhash64("key"), F.lit(slices))})
+            .groupBy("part", "slice").cogroup(filters.groupBy("part", "slice"))
+            .applyInArrow(probe, schema))
 
 
 def known_texts(entries: DataFrame, snapshot: Snapshot, new: DataFrame,
@@ -91,7 +102,11 @@ def known_texts(entries: DataFrame, snapshot: Snapshot, new: DataFrame,
     def text(docs: DataFrame, id_col: str, name: str) -> DataFrame:
         # Rows that share an id may differ in text: take the one with the pair's digest.
         wanted = pairs.select("text_sha256", F.col(id_col).alias("_id"))
-        return (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
+        # Most texts are not wanted: ids in no wanted group stay out of the shuffle.
+        groups = wanted.select(F.pmod(F.xxhash64("_id"), F.lit(ID_GROUPS)).alias("_group")).distinct()
+        near = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(ID_GROUPS)).alias("_group"))
+                .join(F.broadcast(groups), "_group", "left_semi"))
+        return (near.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
                 .select("text_sha256", normal_text(F.col("text")).alias(name))
                 .where(F.sha2(name, 256) == F.col("text_sha256")).dropDuplicates(["text_sha256"]))
 
