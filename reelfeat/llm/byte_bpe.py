@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 
@@ -32,24 +33,31 @@ class ByteBpe:
     """
 
     def __init__(self, definition: str):
+        self.definition, parts = definition, json.loads(definition)
+        added = {t["id"]: t["content"] for t in parts.get("added_tokens", [])}
+        self.special = list(added.values())
+        letters = _byte_letters()
+        vocabulary = {i: t for t, i in parts["model"]["vocab"].items()} | added
+        self.token_bytes = [b""] * (max(vocabulary, default=-1) + 1)
+        for number, token in vocabulary.items():
+            in_bytes = number not in added and all(c in letters for c in token)
+            self.token_bytes[number] = (bytes(map(letters.__getitem__, token)) if in_bytes
+                                        else token.encode())
+        self.lengths = np.fromiter(map(len, self.token_bytes), np.int64, len(self.token_bytes))
+        self.ranked = self._ranked(parts, set(added))
+
+    @cached_property
+    def models(self) -> list:
+        """The library's own encoder, with special tokens as ordinary text and as themselves."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.model, self.plain_model = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-        for model in (self.model, self.plain_model):
+        made = [Tokenizer.from_str(self.definition) for _ in range(2)]
+        for model in made:
             model.no_truncation()
             model.no_padding()
-        self.plain_model.encode_special_tokens = True
-        added = self.model.get_added_tokens_decoder()
-        self.special = [t.content for t in added.values()]
-        letters = _byte_letters()
-        vocabulary = self.model.get_vocab()
-        self.token_bytes = [b""] * (max(vocabulary.values(), default=-1) + 1)
-        for token, number in vocabulary.items():
-            self.token_bytes[number] = (token.encode() if number in added
-                                        else bytes(letters[c] for c in token))
-        self.lengths = np.fromiter(map(len, self.token_bytes), np.int64, len(self.token_bytes))
-        self.ranked = self._ranked(json.loads(definition), set(added))
+        made[0].encode_special_tokens = True
+        return made
 
     def _ranked(self, parts: dict, added: set[int]):
         """The same encoding as ranks, or None if the file says more than ranks can."""
@@ -70,8 +78,7 @@ class ByteBpe:
         """Ids of one text; unless ``special``, strings of special tokens are ordinary text."""
         if (self.ranked is None or special and any(s in text for s in self.special)
                 or len(text) >= 100_000 and LONG_BLANK.search(text)):
-            model = self.model if special else self.plain_model
-            return model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            return self.models[special].encode_batch_fast([text], add_special_tokens=False)[0].ids
         return self.ranked.encode_ordinary(text)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -22,87 +22,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelfeat.llm import byte_bpe
 from reelfeat.llm.tables import read_table, settled
 
 CAPACITY = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Fillings tried after the first complete plan before the search keeps its incumbent.
 SEARCH_STEPS = 4_000
-#: Texts tokenised in one go, and words remembered by a worker.
-WORD_MEMORY = 400_000
 
 Filling = tuple[int, ...]
 
 
-class WordTokenizer:
-    """Token ids of whole texts from a byte-level BPE file, each distinct word encoded once.
-
-    Byte-level BPE never merges over a border between a non-space character and
-    a following space, so a text's ids are those of its space-led words in turn.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_str(definition)
-        self.lengths = np.zeros(self.model.get_vocab_size(), dtype=np.int64)
-        for token, number in self.model.get_vocab().items():
-            self.lengths[number] = len(token)
-        self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _joined(self, words: list[str], lead: str) -> list[bytes]:
-        """Encode words as one text, each after ``lead``, and cut its ids at their byte lengths."""
-        ids = np.array(self.model.encode_batch_fast(
-            [lead + lead.join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
-        sizes = np.fromiter((len(w.encode()) + 1 for w in words), np.int64, len(words))
-        ends = 4 * (np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(sizes)) + 1)
-        raw = ids.tobytes()
-        return [raw[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
-
-    def _firsts(self, words: list[str]) -> list[bytes]:
-        """Ids of words that begin a text.  After a line break, which is an id of its own, a word
-        is encoded as at the beginning, unless white space of its own joins the break."""
-        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        found = iter(self._joined(plain, "\n") if plain else ())
-        others = iter(self._whole([w for w in words
-                                   if not w or w[0].isspace() or w[-1].isspace()]))
-        return [next(others) if not w or w[0].isspace() or w[-1].isspace() else next(found)[4:]
-                for w in words]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of every text."""
-        parts = [None if any(s in t for s in self.special) else t.split(" ") for t in texts]
-        if len(self.known) > WORD_MEMORY:
-            self.known.clear()
-        new = set().union(*(w[1:] for w in parts if w)) - self.known.keys()
-        # White space after a space belongs to one run with it: such words are never remembered,
-        # and their texts are encoded whole.
-        new = [w for w in new if w and not w[0].isspace()]
-        if new:
-            self.known.update(zip(new, self._joined(new, " "), strict=True))
-        out: list[bytes | None] = [None] * len(texts)
-        for i, words in enumerate(parts):
-            try:
-                out[i] = b"".join(map(self.known.__getitem__, words[1:])) if words else None
-            except KeyError:
-                continue
-        done = [i for i, ids in enumerate(out) if ids is not None]
-        for i, first in zip(done, self._firsts([parts[i][0] for i in done]), strict=True):
-            out[i] = first + out[i]
-        whole = [i for i, ids in enumerate(out) if ids is None]
-        for i, ids in zip(whole, self._whole([texts[i] for i in whole]), strict=True):
-            out[i] = ids
-        return out
-
-
-_TOKENIZERS: dict[int, WordTokenizer] = {}
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                  id_col: str = "doc_id", text_col: str = "text", end_id: int = 0) -> DataFrame:
     """Token pieces of every document: (doc_id, piece, start, length, ids).
@@ -121,17 +51,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
         T.StructField("ids", T.BinaryType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        key = hash(definition.value)
-        if key not in _TOKENIZERS:
-            _TOKENIZERS[key] = WordTokenizer(definition.value)
+        bpe = byte_bpe.encoder(definition.value)
         for whole in batches:
             for first in range(0, whole.num_rows, 512):
                 batch = whole.slice(first, 512)
-                texts = batch.column(1).fill_null("").to_pylist()
                 rows, piece, start, length, ids = [], [], [], [], []
-                for i, raw in enumerate(_TOKENIZERS[key].encode(texts)):
-                    raw += end
+                for i, text in enumerate(batch.column(1).fill_null("").to_pylist()):
+                    raw = np.array(bpe.encode(text), dtype="<u4").tobytes() + end
                     total = len(raw) // 4
                     at, to = 0, total % capacity or capacity if total > capacity else total
                     for k in range(-(-total // capacity)):
