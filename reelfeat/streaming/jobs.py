@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelfeat.functions import ratings as R
 from reelfeat.functions.text import split_words
 from reelfeat.operators.ratings import FEED_COLUMNS
-from reelfeat.streaming.keyed_table import append_batch, has_batch, keyed_upsert, read_current, \
-    write_delta
+from reelfeat.streaming.batches import changes_to, has_batch, newest, read_batches, summed, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -71,7 +70,7 @@ def start_ratings_ingest(feed: DataFrame, out: str, quarantine: str, checkpoint:
     One query de-duplicates the feed, so the de-duplication state and the
     input are held and read once for both outputs.  Each micro-batch appends
     both its parts as write-once folders named by its id (read them with
-    :func:`reelfeat.streaming.keyed_table.read_appended`); a batch replayed after
+    :func:`reelfeat.streaming.batches.read_batches`); a batch replayed after
     a restart adds nothing twice.  Rows late in rating time are kept whatever
     their delay.
     """
@@ -86,8 +85,8 @@ def start_ratings_ingest(feed: DataFrame, out: str, quarantine: str, checkpoint:
             "user_id", "movie_id", R.rating_value("rating").alias("rating"), "ts", "ingested_at")
         rejected = (rows.withColumn("reason", R.rejection_reason())
                     .where(F.col("reason").isNotNull()))
-        append_batch(spark, out, batch_id, clean)
-        append_batch(spark, quarantine, batch_id, rejected)
+        write_batch(clean, out, batch_id)
+        write_batch(rejected, quarantine, batch_id)
         rows.unpersist()
 
     return _start(distinct_typed_feed(feed), checkpoint, "append", available_now,
@@ -96,7 +95,7 @@ def start_ratings_ingest(feed: DataFrame, out: str, quarantine: str, checkpoint:
 
 def start_latest_ratings(feed: DataFrame, target: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep each (user, movie)'s latest valid rating in the keyed table at ``target``.
+    """Write each (user, movie)'s latest valid rating to ``target`` whenever it changes.
 
     The state holds the running max of (ts, ingested_at, value), so a late row
     older than the current one never replaces it; de-duplication is not needed
@@ -109,7 +108,7 @@ def start_latest_ratings(feed: DataFrame, target: str, checkpoint: str,
               .select("user_id", "movie_id", F.col("best.value").alias("rating"),
                       F.col("best.ts").alias("rated_at")))
     return _start(latest, checkpoint, "update", available_now,
-                  foreach_batch=keyed_upsert(target, ["user_id", "movie_id"]))
+                  foreach_batch=changes_to(target))
 
 
 def start_item_rating_stats(feed: DataFrame, target: str, checkpoint: str,
@@ -120,19 +119,22 @@ def start_item_rating_stats(feed: DataFrame, target: str, checkpoint: str,
              .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("value").alias("avg_rating"),
                   F.var_samp("value").alias("var_rating")))
     return _start(stats, checkpoint, "update", available_now,
-                  foreach_batch=keyed_upsert(target, ["movie_id"]))
+                  foreach_batch=changes_to(target))
 
 
 def start_word_count(lines: DataFrame, target: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Running word counts of streamed text lines, upserted into a keyed table."""
+    """Running word counts of streamed text lines."""
     use_rocksdb_state(lines.sparkSession)
     counts = (lines.select(F.explode(split_words("line")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     return _start(counts, checkpoint, "update", available_now,
-                  foreach_batch=keyed_upsert(target, ["word"]))
+                  foreach_batch=changes_to(target))
 
 
+LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
+STATS_SCHEMA = "movie_id bigint, rating_count bigint, avg_rating double, var_rating double"
+COUNT_SCHEMA = "word string, count bigint"
 SEQUENCE_SCHEMA = "user_id bigint, sequence array<string>, length int"
 EDGE_SCHEMA = "src string, dst string, weight bigint"
 
@@ -155,31 +157,23 @@ def sequence_and_edge_sink(sequences_target: str, edges_target: str):
     """``foreachBatch`` keeping user sequences and the edge table consistent.
 
     Each batch carries the complete new sequences of users whose history
-    changed; they are the batch's delta of the sequence table (newest wins).
-    Their old sequences' pairs count -1 and the new pairs +1 in the batch's
-    delta of the edge table (weights add up), so a late row that lands
-    mid-sequence replaces the pair it splits.  Both deltas carry the same
-    batch id; a replayed batch whose two deltas exist is skipped.
+    changed.  Their old sequences' pairs count -1 and the new pairs +1 among the
+    batch's changes to the edges, so a late row that lands mid-sequence replaces
+    the pair it splits.  A replayed batch whose two folders exist is skipped.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if (has_batch(spark, sequences_target, batch_id)
-                and has_batch(spark, edges_target, batch_id)):
+        if all(has_batch(spark, t, batch_id) for t in (sequences_target, edges_target)):
             return
-        new_seqs = _sequence_rows(batch).cache()
-        old_seqs = read_current(spark, sequences_target, SEQUENCE_SCHEMA, before=batch_id)
-        added = _pairs_of(new_seqs).withColumn("w", F.lit(1))
-        if old_seqs is not None:
-            touched = old_seqs.join(new_seqs.select("user_id"), "user_id", "left_semi")
-            delta = added.unionByName(_pairs_of(touched).withColumn("w", F.lit(-1)))
-        else:
-            delta = added
-        delta = (delta.groupBy("src", "dst").agg(F.sum("w").cast("long").alias("weight"))
-                 .where(F.col("weight") != 0))
-        write_delta(spark, sequences_target, ["user_id"], batch_id, new_seqs)
-        write_delta(spark, edges_target, ["src", "dst"], batch_id, delta, mode="sum")
-        new_seqs.unpersist()
+        new = _sequence_rows(batch).cache()
+        earlier = read_batches(spark, sequences_target, SEQUENCE_SCHEMA, before=batch_id)
+        old = newest(earlier.join(new.select("user_id"), "user_id", "left_semi"), ["user_id"])
+        changes = _pairs_of(new).withColumn("weight", F.lit(1)).unionByName(
+            _pairs_of(old).withColumn("weight", F.lit(-1)))
+        write_batch(new, sequences_target, batch_id)
+        write_batch(summed(changes, ["src", "dst"], "weight"), edges_target, batch_id)
+        new.unpersist()
 
     return apply
 
@@ -218,6 +212,36 @@ def start_daily_counts(feed: DataFrame, out: str, checkpoint: str, delay: str =
     return _start(counts, checkpoint, "append", available_now, path=out)
 
 
+def latest_ratings(spark: SparkSession, target: str) -> DataFrame:
+    """The table that :func:`start_latest_ratings` keeps."""
+    return newest(read_batches(spark, target, LATEST_SCHEMA), ["user_id", "movie_id"])
+
+
+def item_rating_stats(spark: SparkSession, target: str) -> DataFrame:
+    """The table that :func:`start_item_rating_stats` keeps."""
+    return newest(read_batches(spark, target, STATS_SCHEMA), ["movie_id"])
+
+
+def word_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The table that :func:`start_word_count` keeps."""
+    return newest(read_batches(spark, target, COUNT_SCHEMA), ["word"])
+
+
+def user_sequences(spark: SparkSession, target: str) -> DataFrame:
+    """The sequences that :func:`start_user_sequences` keeps."""
+    return newest(read_batches(spark, target, SEQUENCE_SCHEMA), ["user_id"])
+
+
+def transition_edges(spark: SparkSession, target: str) -> DataFrame:
+    """The edges that :func:`start_user_sequences` keeps."""
+    return summed(read_batches(spark, target, EDGE_SCHEMA), ["src", "dst"], "weight")
+
+
+def clean_ratings(spark: SparkSession, target: str) -> DataFrame:
+    """The clean rows that :func:`start_ratings_ingest` has appended."""
+    return read_batches(spark, target, CLEAN_SCHEMA).drop("_batch")
+
+
 def run_until_done(queries: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait for available-now queries to drain their input, surfacing failures."""
     for q in queries if isinstance(queries, list) else [queries]:

@@ -5,7 +5,7 @@ import subprocess
 
 from reelfeat.sources import schemas
 from reelfeat.streaming import jobs as stream
-from reelfeat.streaming.keyed_table import read_appended, read_current
+from reelfeat.streaming.batches import read_batches, write_batch
 from reelfeat.streaming.sources import rating_feed_stream
 
 T0 = dt.datetime(2024, 1, 1)
@@ -31,9 +31,9 @@ def test_redeliveries_count_once_and_late_ratings_stay(spark):
     feed = rating_feed_stream(spark, f"{run}/feed")
     stream.run_until_done(stream.start_ratings_ingest(
         feed, f"{run}/clean", f"{run}/quarantine", f"{run}/ckpt"))
-    clean = sorted(tuple(r) for r in read_appended(spark, f"{run}/clean").collect())
+    clean = sorted(tuple(r) for r in stream.clean_ratings(spark, f"{run}/clean").collect())
     assert clean == [(1, 10, 4.0, 1_700_000_000, T0), (1, 20, 3.5, 1_600_000_000, late_rating[4])]
-    bad = [r["reason"] for r in read_appended(spark, f"{run}/quarantine").collect()]
+    bad = [r["reason"] for r in read_batches(spark, f"{run}/quarantine", "reason string").collect()]
     assert bad == ["bad_rating"]
 
 
@@ -46,9 +46,9 @@ def test_late_row_lands_mid_sequence_and_splits_edge(spark):
     feed = rating_feed_stream(spark, f"{run}/feed")
     stream.run_until_done(stream.start_user_sequences(
         feed, f"{run}/seq", f"{run}/edges", f"{run}/ckpt"))
-    seqs = read_current(spark, f"{run}/seq", stream.SEQUENCE_SCHEMA).collect()
+    seqs = stream.user_sequences(spark, f"{run}/seq").collect()
     assert [tuple(r) for r in seqs] == [(1, ["10", "20", "30"], 3)]
-    edges = sorted(tuple(r) for r in read_current(spark, f"{run}/edges", stream.EDGE_SCHEMA).collect())
+    edges = sorted(tuple(r) for r in stream.transition_edges(spark, f"{run}/edges").collect())
     assert edges == [("10", "20", 1), ("20", "30", 1)]
 
 
@@ -62,7 +62,7 @@ def test_latest_rating_ignores_older_late_row(spark):
     feed = rating_feed_stream(spark, f"{run}/feed")
     q = stream.start_latest_ratings(feed, f"{run}/latest", f"{run}/ckpt")
     stream.run_until_done(q)
-    rows = [tuple(r) for r in read_current(spark, f"{run}/latest").collect()]
+    rows = [tuple(r) for r in stream.latest_ratings(spark, f"{run}/latest").collect()]
     assert rows == [(1, 10, 2.5, 600)]
 
 
@@ -75,5 +75,13 @@ def test_a_delivery_days_behind_is_kept_and_equal_ratings_are_one(spark):
     feed = rating_feed_stream(spark, f"{run}/feed")
     stream.run_until_done(stream.start_ratings_ingest(
         feed, f"{run}/clean", f"{run}/quarantine", f"{run}/ckpt"))
-    clean = sorted(r["movie_id"] for r in read_appended(spark, f"{run}/clean").collect())
+    clean = sorted(r["movie_id"] for r in stream.clean_ratings(spark, f"{run}/clean").collect())
     assert clean == [10, 10, 15, 16]
+
+
+def test_replayed_batches_count_once(spark):
+    target = f"{fresh_dir()}/edges"
+    for batch_id, rows in [(0, [("a", "b", 2), ("b", "c", 1)]), (1, [("b", "c", -1)]), (0, [("a", "b", 9)])]:
+        write_batch(spark.createDataFrame(rows, stream.EDGE_SCHEMA), target, batch_id)
+    assert [tuple(r) for r in stream.transition_edges(spark, target).collect()] == [("a", "b", 2)]
+    assert stream.word_counts(spark, f"{target}/absent").count() == 0
