@@ -10,6 +10,7 @@ misses its target by less than one document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import cycle
 
 import numpy as np
@@ -17,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfeat.llm import words
 from reelfeat.llm.tables import WORD, read_table, settled
 
 WEIGHTS = (3, 1, 2)
@@ -102,18 +104,23 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
                      "_hash", F.pmod("_hash", "_groups").alias("_group")))
     schema = level.schema
 
-    def round_group(rows: pd.DataFrame) -> pd.DataFrame:
-        # Large documents first: the fraction left open then tends to be a small one's.
-        rows = rows.sort_values(["size", "_hash", "doc_id"], ascending=False, kind="stable")
-        draw = ((rows["_hash"].to_numpy() * np.int64(0x2545F4914F6CDD1D)).view(np.uint64)
-                >> np.uint64(11)) / 2.0 ** 53
-        return rows.assign(part=pivot(rows["part"].to_numpy(), rows["size"].to_numpy(), draw))
+    def rounding(step: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        """Rounds a group; every step of the tree draws anew."""
+
+        def round_group(rows: pd.DataFrame) -> pd.DataFrame:
+            # Large documents first: the fraction left open then tends to be a small one's.
+            rows = rows.sort_values(["size", "_hash", "doc_id"], ascending=False, kind="stable")
+            draw = (words.mix(rows["_hash"].to_numpy().view(np.uint64), step) >> np.uint64(11)) / 2.0 ** 53
+            return rows.assign(part=pivot(rows["part"].to_numpy(), rows["size"].to_numpy(), draw))
+
+        return round_group
 
     open_ = (F.col("part") > 0) & (F.col("part") < 1)
     done, groups = [], max([r["n"] for r in totals], default=1)
     while True:
         groups = -(-groups // GROUP_ROWS)
-        level = settled(level.groupBy("source", "_group").applyInPandas(round_group, schema), "mixing")
+        level = settled(level.groupBy("source", "_group").applyInPandas(
+            rounding(len(done)), schema), "mixing")
         done.append(level.where(~open_))
         if groups <= 1:
             break

@@ -51,3 +51,20 @@ def test_sequences_hold_the_tokens(spark):
         held += [own.tolist() for own in np.split(ids, np.flatnonzero(ids == 0) + 1) if len(own)]
     assert sorted(held) == sorted(
         [*model.encode(t, add_special_tokens=False).ids, 0] for t in texts.values())
+
+
+def test_stages_keep_the_columns_of_odd_documents(spark, odd_docs, no_docs):
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, odd_docs, "")
+        assert kept.columns == odd_docs.columns, name
+        texts = {r["doc_id"]: r for r in odd_docs.collect()}
+        assert all(r == texts[r["doc_id"]] or name.startswith("language") for r in kept.collect())
+        assert stage(spark, no_docs, "").count() == 0
+
+
+def test_whole_pipeline_on_written_tables(spark, odd_docs, no_docs, scratch):
+    odd_docs.write.parquet(f"{scratch}/odd-corpus/documents.parquet")
+    no_docs.write.parquet(f"{scratch}/no-corpus/documents.parquet")
+    found = corpus_pipeline.run(spark, f"{scratch}/odd-corpus").collect()
+    assert found and {r["doc_id"] for r in found} <= set(range(16))
+    assert corpus_pipeline.run(spark, f"{scratch}/no-corpus").count() == 0
