@@ -1,402 +1,239 @@
 """Log-probability of texts under a bigram model held in a log-frequency Bloom filter.
 
-Word counts cover every training text.  The most frequent words, a bounded
-number, go to the workers with their exact counts; rarer words are looked up by
-a join.  All bigrams are counted over all training texts too and stored in a
-Bloom filter once for each power of two that their count reaches, from one on,
-so a count is read by probing one power after the other until one is missing.
-The filter grows with the corpus: a small one goes to the workers, and a larger
-one is joined to the bigrams of the texts segment by segment.
+Words and bigrams are counted over all training texts.  Words keep exact counts.
+Bigrams are stored in a Bloom filter once for each power of two that their count
+reaches, from one on, so a count is read by probing one power after the other
+until one is missing.
+
+Counts and filter grow with the corpus, so they are never sent to every worker.
+They are dealt over segments by hash.  Each block of texts sends every segment the
+distinct words and bigrams that belong there, packed into one row, and gets packed
+counts back in the same order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfeat.llm import words as W
 from reelfeat.llm.tables import read_table, settled, training_rows
 
-#: Words whose exact counts are broadcast: 12 MB at most.
-FREQUENT_WORDS = 500_000
-#: The filter's bits are shared out over as many segments as its entries need.
-SEGMENT_BITS, BITS_PER_ENTRY, PROBES = 1 << 22, 12, 4
-#: Segments that are broadcast at most: 128 MB.
-BROADCAST_SEGMENTS = 256
-#: Bigrams looked up in a segment by one task.
-LOOKUP_ROWS = 1_000_000
+#: Bytes of text whose words and bigrams are looked up together; a longer text is a block of its own.
+BLOCK_BYTES = 16 << 20
+#: Bytes of text for each segment of the counts.
+SEGMENT_BYTES = 8 << 20
+BITS_PER_ENTRY, LEAST_BITS, PROBES = 24, 1 << 16, 6
 #: Weight of the word frequencies against the bigram counts of a context.
 PRIOR = 500.0
 END = np.uint64(0x452821E638D01377)
 _U = np.uint64
-_SORT_ROWS = 4_000_000
 
 
-def tokens(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
+def tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, lower-cased (A-Z), with one end after each document; token bounds."""
-    words = W.split(block)
-    out = np.full(len(words.starts) + block.size, END, dtype=np.uint64)
-    out[np.arange(len(words.starts)) + words.document] = W.hashes(block, words, lower=True)
-    return out, words.bounds + np.arange(block.size + 1)
-
-
-class Counts:
-    """Exact counts of 64-bit keys in an open-addressing table, looked up in bulk."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        size = 1 << max(4, int(4 * len(keys)).bit_length())
-        self.mask = _U(size - 1)
-        self.keys, self.counts = np.zeros(size, np.uint64), np.zeros(size, np.int64)
-        at = keys & self.mask
-        left = np.arange(len(keys))
-        while len(left):
-            free = left[self.keys[at[left]] == 0]
-            self.keys[at[free]] = keys[free]
-            done = self.keys[at[left]] == keys[left]
-            self.counts[at[left[done]]] = counts[left[done]]
-            left = left[~done]
-            at[left] = (at[left] + _U(1)) & self.mask
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each key, 0 if it is not in the table."""
-        at = keys & self.mask
-        there = self.keys[at]
-        out = np.where(there == keys, self.counts[at], 0)
-        left = np.flatnonzero((there != keys) & (there != 0))
-        while len(left):
-            at[left] = (at[left] + _U(1)) & self.mask
-            there = self.keys[at[left]]
-            hit = there == keys[left]
-            out[left[hit]] = self.counts[at[left[hit]]]
-            left = left[~hit & (there != 0)]
-        return out
-
-
-def _positions(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+    hashed, sizes = [], []
+    for block in W.blocks(texts):
+        words = W.split(block)
+        out = np.full(len(words.starts) + block.size, END, dtype=np.uint64)
+        out[np.arange(len(words.starts)) + words.document] = W.hashes(block, words, lower=True)
+        hashed.append(out)
+        sizes.append(np.diff(words.bounds) + 1)
+    return np.concatenate(hashed), np.concatenate([[0], *sizes]).cumsum()
+
+
+def bigrams(hashed: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all neighbouring tokens, and the places of their second tokens."""
+    second = np.ones(len(hashed), dtype=bool)
+    second[bounds[:-1]] = False
+    at = np.flatnonzero(second)
+    return W.mix(hashed[at - 1] * _U(3) + hashed[at], 9), at
+
+
+def _positions(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
     hashed = W.mix(keys, level)
     step = (hashed >> _U(32)) | _U(1)
     for i in range(PROBES):
-        yield ((hashed + _U(i) * step) & _U(SEGMENT_BITS - 1)).astype(np.int64)
+        yield (hashed + _U(i) * step) % _U(size)
 
 
-def filter_segment(keys: np.ndarray, levels: np.ndarray) -> bytes:
-    """One segment's bits: every key is stored for each level from 1 to its own."""
-    bits = np.zeros(SEGMENT_BITS, dtype=bool)
+def frequency_filter(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Bits of a filter that stores every key for each level from 1 to its own."""
+    bits = np.zeros(LEAST_BITS + BITS_PER_ENTRY * int(levels.sum()), dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        for at in _positions(keys[levels >= level], level):
+        for at in _positions(keys[levels >= level], level, len(bits)):
             bits[at] = True
-    return np.packbits(bits, bitorder="little").tobytes()
-
+    return bits
 
-def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
-    return (((keys >> _U(32)) * _U(segments)) >> _U(32)).astype(np.int64)
 
-
-def read_levels(bits: np.ndarray, segments: int, keys: np.ndarray) -> np.ndarray:
+def read_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The highest level up to which each key is stored, by probing level after level."""
-    out = np.zeros(len(keys), dtype=np.int64)
-    if not segments:
-        return out
-    base = _segment(keys, segments) * SEGMENT_BITS
+    out = np.zeros(len(keys), dtype=np.uint8)
     left, level = np.arange(len(keys)), 1
     while len(left):
-        left = left[_stored(bits, base[left], keys[left], level)]
+        hit = np.ones(len(left), dtype=bool)
+        for at in _positions(keys[left], level, len(bits)):
+            hit &= bits[at]
+        left = left[hit]
         out[left] = level
         level += 1
     return out
 
 
-def _stored(bits: np.ndarray, base: np.ndarray, keys: np.ndarray, level: int) -> np.ndarray:
-    hit = np.ones(len(keys), dtype=bool)
-    for at in _positions(keys, level):
-        at = at + base
-        hit &= bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
-    return hit
-
-
-def counted(docs: DataFrame, pick: Callable[[W.Block], np.ndarray]) -> DataFrame:
-    """(key, n): how often ``pick`` yields each key over all texts, summed in the tasks first."""
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """(block, docs, bytes): runs of whole documents as compressed Arrow tables."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+        held, size, block = [], 0, TaskContext.get().partitionId() << 32
 
         def flush() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, held[0].schema,
+                                   options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                for part in held:
+                    out.write_batch(part)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(W.signed(keys)), pa.array(n)], ["key", "n"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([sink.getvalue().to_pybytes()]), pa.array([size])],
+                ["block", "docs", "bytes"])
 
         for batch in batches:
-            for block in W.blocks(batch.column(0)):
-                held.append(pick(block))
-                rows += len(held[-1])
-                if rows >= _SORT_ROWS:
+            for part in W.blocks(batch.column("text")):
+                if held and size + len(part.data) > BLOCK_BYTES:
                     yield flush()
-                    rows = 0
+                    size, block = 0, block + 1
+                held.append(batch.slice(part.first, part.size))
+                size += len(part.data)
         if held:
             yield flush()
 
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(
-        F.sum("n").alias("n"))
-
+    return docs.mapInArrow(run, "block long, docs binary, bytes long")
 
-def lowest_level(entries: DataFrame, most: int) -> tuple[int, int]:
-    """The lowest binary order of counts n from which at most ``most`` rows follow; those rows."""
-    orders = entries.groupBy(F.floor(F.log2("n")).alias("level")).agg(F.count("*").alias("rows"))
-    level, rows = 64, 0
-    for r in sorted(orders.collect(), reverse=True):
-        if rows + r["rows"] > most:
-            break
-        level, rows = r["level"], rows + r["rows"]
-    return level, rows
 
+def _unpack(docs: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(docs.as_buffer()).read_all()
 
-@dataclass
-class Model:
-    """Word counts of the training texts, the frequent ones again as arrays, and the filter.
 
-    ``bits`` has all segments of the filter, or is None if they are too many to broadcast.
-    """
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-    counts: DataFrame
-    total: int
-    distinct: int
-    frequent: tuple[np.ndarray, np.ndarray]
-    filter: DataFrame
-    segments: int
-    bits: np.ndarray | None
 
+def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The values up to each end as packed bytes."""
+    starts = [0, *ends[:-1].tolist()]
+    return pa.array([values[a:b].tobytes() for a, b in zip(starts, ends.tolist(), strict=True)], pa.binary())
 
-def bigrams(hashed: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all neighbouring tokens, and the places of their second tokens."""
-    second = np.ones(len(hashed), dtype=bool)
-    second[bounds[:-1]] = False
-    at = np.flatnonzero(second)
-    return W.mix(hashed[at - 1] * _U(3) + hashed[at], 9), at
 
+def lookups(blocks: DataFrame, segments: int) -> DataFrame:
+    """(segment, block, words, word_n, pairs, pair_n): a block's distinct keys in each segment.
 
-def fit(docs: DataFrame) -> Model:
-    """Count words and bigrams of all ``docs`` and build the filter, segment by segment."""
-    counts = settled(counted(docs, lambda block: tokens(block)[0]), "language-model")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    level, _ = lowest_level(counts, FREQUENT_WORDS)
-    table = counts.where(F.col("n") >= F.lit(2) ** level).toPandas()
-    frequent = table["key"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
-    # A bigram has no more entries than occurrences.
-    segments = -(-total * BITS_PER_ENTRY // SEGMENT_BITS)
-    parts = settled(filter_segments(docs, segments), "language-model")
-    bits = None
-    if segments <= BROADCAST_SEGMENTS:
-        bits = np.zeros((segments, SEGMENT_BITS // 8), dtype=np.uint8)
-        for r in parts.toLocalIterator():
-            bits[r["segment"]] = np.frombuffer(r["bits"], np.uint8)
-        bits = bits.ravel()
-    return Model(counts, total, distinct, frequent, parts, segments, bits)
-
-
-def filter_segments(docs: DataFrame, segments: int) -> DataFrame:
-    """(segment, bits) of the filter that holds all bigrams of ``docs``."""
+    Keys are in order and come with their number in the block's training texts.  Within a
+    segment the lower half of a bigram's key tells it apart.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
-
-        def flush() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            there, first = np.unique(_segment(keys, segments), return_index=True)  # keys are in order
-            cuts = [*first.tolist(), len(keys)]
-            spans = list(zip(cuts[:-1], cuts[1:], strict=True))
-            n = n.astype(np.uint32)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(there), pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-                 pa.array([n[a:b].tobytes() for a, b in spans], pa.binary())], ["segment", "keys", "n"])
-
         for batch in batches:
-            for block in W.blocks(batch.column(0)):
-                held.append(bigrams(*tokens(block))[0])
-                rows += len(held[-1])
-                if rows >= _SORT_ROWS:
-                    yield flush()
-                    rows = 0
-        if rows:
-            yield flush()
-
-    def build(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        keys, at = np.unique(np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64),
-                             return_inverse=True)
-        n = np.bincount(at, np.frombuffer(b"".join(rows["n"].to_pylist()), np.uint32))
-        return pa.table({"segment": [key[0].as_py()],
-                         "bits": [filter_segment(keys, np.frexp(n)[1])]})
-
-    return (docs.select("text").mapInArrow(run, "segment long, keys binary, n binary")
-            .groupBy("segment").applyInArrow(build, "segment long, bits binary"))
-
-
-_TABLES: dict[int, Counts] = {}
-
+            for block, docs in zip(batch.column("block"), batch.column("docs"), strict=True):
+                docs = _unpack(docs)
+                hashed, bounds = tokens(docs["text"])
+                learn = np.repeat(docs["training"].to_numpy().astype(bool), np.diff(bounds))
+                keys, second = bigrams(hashed, bounds)
+                columns = [pa.array(np.arange(segments)), pa.array([block.as_py()] * segments)]
+                for values, weights, kind in ((hashed, learn, np.uint64), (keys, learn[second], np.uint32)):
+                    distinct, at = np.unique(values, return_inverse=True)
+                    n = np.bincount(at, weights, len(distinct)).astype(np.uint32)
+                    # Segments split the upper halves evenly, so they follow the keys' order.
+                    segment = ((distinct >> _U(32)) * _U(segments)) >> _U(32)
+                    ends = np.searchsorted(segment, np.arange(segments, dtype=np.uint64), "right")
+                    columns += [_cut(distinct.astype(kind), ends), _cut(n, ends)]
+                out = pa.table(columns, names=["segment", "block", "words", "word_n", "pairs", "pair_n"])
+                some = pc.add(pc.binary_length(out["words"]),
+                                      pc.binary_length(out["pairs"]))
+                yield from out.filter(pc.greater(some, 0)).to_batches()
+
+    return blocks.select("block", "docs").mapInArrow(
+        run, "segment long, block long, words binary, word_n binary, pairs binary, pair_n binary")
+
+
+def answers(asked: DataFrame) -> DataFrame:
+    """(segment, block, counts, levels, total, known): the counts that each block asked for.
+
+    A segment adds up its words and bigrams and reads the bigrams' counts from its filter.
+    Its first row has its number of training tokens and of distinct ones.
+    """
 
-def _table(shared) -> Counts:
-    """The frequent words as a lookup table, built once in a worker."""
-    key = id(shared.value)
-    if key not in _TABLES:
-        _TABLES.clear()
-        _TABLES[key] = Counts(*shared.value)
-    return _TABLES[key]
+    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        words, at = np.unique(_joined(rows["words"], np.uint64), return_inverse=True)
+        n = np.bincount(at, _joined(rows["word_n"], np.uint32), len(words)).astype(np.int64)
+        pairs, pair_at = np.unique(_joined(rows["pairs"], np.uint32), return_inverse=True)
+        pair_n = np.bincount(pair_at, _joined(rows["pair_n"], np.uint32), len(pairs))
+        pairs, there = pairs.astype(np.uint64), pair_n > 0
+        bits = frequency_filter(pairs[there], np.frexp(pair_n[there])[1])
+        levels = read_levels(bits, pairs)
+        first = np.arange(rows.num_rows) == 0
+        return pa.table({
+            "segment": rows["segment"], "block": rows["block"],
+            "counts": _cut(n[at], _ends(rows["words"], 8)),
+            "levels": _cut(levels[pair_at], _ends(rows["pairs"], 4)),
+            "total": first * n.sum(), "known": first * np.count_nonzero(n)})
 
+    return asked.groupBy("segment").applyInArrow(
+        run, "segment long, block long, counts binary, levels binary, total long, known long")
 
-def _distinct(document: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first place of each key in each document, and how often it occurs there."""
-    order = np.lexsort((keys, document))
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (keys[order][1:] != keys[order][:-1]) | (document[order][1:] != document[order][:-1])
-    return order[new], np.diff(np.append(np.flatnonzero(new), len(order)))
 
+def _ends(packed: pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.binary_length(packed).to_numpy().astype(np.int64).cumsum() // width
 
-def looked_up(rows: DataFrame, model: Model) -> DataFrame:
-    """Bigram rows that the filter has, with their level, read where a segment and its rows meet.
 
-    Segments with many rows are read by several tasks.
-    """
-    high = F.shiftrightunsigned("pair", 32)
-    rows = rows.withColumn("segment", F.shiftrightunsigned(high * model.segments, 32))
-    shares = rows.groupBy("segment").agg(F.ceil(F.count("*") / LOOKUP_ROWS).alias("shares"))
-    dealt = rows.join(F.broadcast(shares), "segment").withColumn(  # one row for each segment
-        "share", F.pmod(F.xxhash64("text_key", "pair"), "shares")).drop("shares")
-    parts = model.filter.join(F.broadcast(shares), "segment").select(
-        "segment", F.explode(F.expr("sequence(0L, shares - 1)")).alias("share"), "bits")
-    names = [c for c in rows.columns if c != "segment"]
-
-    def read(left: pa.Table, right: pa.Table) -> pa.Table:
-        left = left.select(names)
-        if not left.num_rows or not right.num_rows:
-            return left.slice(0, 0)
-        level = read_levels(np.frombuffer(right["bits"][0].as_py(), np.uint8), 1,
-                            left["pair"].to_numpy().view(np.uint64))
-        left = left.set_column(names.index("level"), "level", pa.array(level))
-        return left.filter(pa.array(level > 0))
-
-    return dealt.groupBy("segment", "share").cogroup(parts.groupBy("segment", "share")).applyInArrow(
-        read, rows.select(names).schema)
-
-
-def score(docs: DataFrame, model: Model) -> DataFrame:
+def score(docs: DataFrame, training: Column) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for each row of ``docs``.
 
+    The model learns from the rows where ``training`` is true.  To score other texts,
+    add them to the corpus with ``training`` false.
+
     ``base_score`` sums log10 of the add-one word frequencies.  ``score`` adds
     ``PRIOR`` times the word's frequency to the count of its bigram, and divides
     by the count of the word before and ``PRIOR``.
-    Null and empty texts are one end token.  Repeated rows each get a result.
+    Null and empty texts are one end token.  Repeated rows each get a result.  A very long
+    text is read whole by one task.  Without training rows every score is 0.
     """
-    context = docs.sparkSession.sparkContext
-    frequent, bits, segments = context.broadcast(model.frequent), context.broadcast(model.bits), model.segments
-    floor = np.log10(model.total + model.distinct + 1)
     kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in W.blocks(batch.column(1)):
-                hashed, bounds = tokens(block)
-                count = _table(frequent).find(hashed)
-                base = np.where(count > 0, np.log10(count + 1.0) - floor, 0.0)
-                own = base.copy()
-                keys, at = bigrams(hashed, bounds)
-                before, after = count[at - 1], count[at]
-                own[at] -= np.where(before > 0, np.log10(before / PRIOR + 1), 0.0)
-                both = (before > 0) & (after > 0)
-                if bits.value is None:
-                    level, away = np.zeros(len(at), dtype=np.int64), np.arange(len(at))
-                else:
-                    level = read_levels(bits.value, segments, keys)
-                    pair = np.minimum(np.where(level > 1, 0.7 * 2.0 ** level, level),
-                                      np.minimum(before, after))
-                    own[at] += np.where(both, np.log10(1 + pair / PRIOR * 10 ** -base[at]), 0.0)
-                    away = np.flatnonzero((level > 0) & ~both)
-                n = np.diff(bounds)
-                document = np.repeat(np.arange(block.size), n)
-                text_key = np.add.reduceat(W.mix(hashed + np.arange(len(hashed), dtype=np.uint64)
-                                                 - bounds[document].astype(np.uint64)), bounds[:-1])
-                # Rare words leave as rows of their own, with a weight for each time they occur, and
-                # so do bigrams that need the count of a rare word or a segment that is not here.
-                rare = np.flatnonzero(count == 0)
-                first, times = _distinct(document[rare], hashed[rare])
-                first = rare[first]
-                some, often = _distinct(document[at[away]], keys[away])
-                some = away[some]
-                second = at[some]
-                owner = np.concatenate([np.arange(block.size), document[first], document[second]])
-                rows, words, pairs = block.size, len(first), len(some)
-
-                def column(whole, word, pair) -> np.ndarray:
-                    return np.concatenate([np.broadcast_to(x, k) for x, k in (
-                        (whole, rows), (word, words), (pair, pairs))])
-
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(owner + block.first)),
-                    pa.array(W.signed(text_key[owner])),
-                    pa.array(column(0, 1, 2)),
-                    pa.array(W.signed(column(_U(0), hashed[first], np.where(
-                        after[some] > 0, _U(0), hashed[second])))),
-                    pa.array(W.signed(column(_U(0), _U(0), np.where(
-                        before[some] > 0, _U(0), hashed[second - 1])))),
-                    pa.array(W.signed(column(_U(0), _U(0), keys[some] if bits.value is None else _U(0)))),
-                    pa.array(column(0, 0, level[some])),
-                    pa.array(column(0, 0, after[some])),
-                    pa.array(column(0, 0, before[some])),
-                    pa.array(column(n, times, often)),
-                    pa.array(column(np.add.reduceat((count > 0).astype(np.int64), bounds[:-1]), 0, 0)),
-                    pa.array(column(np.add.reduceat(base, bounds[:-1]), 0.0, 0.0)),
-                    pa.array(column(np.add.reduceat(own, bounds[:-1]), 0.0, 0.0)),
-                ], names=["doc_id", "text_key", "kind", "word", "previous", "pair", "level", "count",
-                          "before", "n", "known", "base", "own"])
-
-    rows = docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, text_key long, kind long, word long, previous long, pair long, level long, "
-        "count long, before long, n long, known long, base double, own double")
-    rows = settled(rows, "language-model")
-    counts = model.counts.select(F.col("key").alias("word"), F.col("n").alias("c"))
-    c, n = F.coalesce("c", F.lit(0)), F.col("n")
-    # Every word but the end of a text has another after it.
-    follows = F.when(F.col("word") == int(END.view(np.int64)), 0).otherwise(n)
-    rare = (rows.where("kind = 1").join(counts, "word", "left")
-            .withColumn("part", n * (F.log10(c + 1.0) - F.lit(floor)))
-            .select("doc_id", "text_key", F.lit(0).alias("rows"), F.lit(0).alias("n"),
-                    F.when(F.col("c") > 0, n).otherwise(0).alias("known"), F.col("part").alias("base"),
-                    (F.col("part") - follows * F.log10(c / PRIOR + 1)).alias("own")))
-    pairs = rows.where("kind = 2")
-    if model.bits is None:
-        pairs = looked_up(pairs, model)
-    # Words with a known count get a key that spreads them and that no word has.
-    pairs = pairs.withColumns({
-        "word": F.when(F.col("count") > 0, F.xxhash64("text_key", "previous", "pair")).otherwise(F.col("word")),
-        "previous": F.when(F.col("before") > 0, F.xxhash64("text_key", "word", "pair")).otherwise(
-            F.col("previous"))})
-    after, before = F.greatest("count", c), F.greatest("before", F.coalesce("c1", F.lit(0)))
-    pair = F.least(F.when(F.col("level") > 1, 0.7 * F.pow(F.lit(2.0), "level")).otherwise(1.0), after, before)
-    pairs = (pairs.join(counts, "word", "left")
-             .join(counts.toDF("previous", "c1"), "previous", "left")
-             .select("doc_id", "text_key", F.lit(0).alias("rows"), F.lit(0).alias("n"),
-                     F.lit(0).alias("known"), F.lit(0.0).alias("base"),
-                     (n * F.log10(1 + pair / PRIOR * 10 ** float(floor) / (after + 1))).alias("own")))
-    whole = rows.where("kind = 0").select("doc_id", "text_key", F.lit(1).alias("rows"), "n",
-                                          "known", "base", "own")
-    # Equal rows add up to a multiple of the same sums.
-    each = whole.unionByName(rare).unionByName(pairs).groupBy("doc_id", "text_key").agg(
-        *[F.sum(c).alias(c) for c in ("rows", "n", "known", "base", "own")])
-    return each.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int")))).select(
-        "doc_id", (F.col("n") / F.col("rows")).cast("long").alias("n_tokens"),
-        (F.col("known") / F.col("rows")).cast("long").alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base") / F.col("rows")).alias("base_score"),
-        (F.col("own") / F.col("rows")).alias("score"))
+    blocks = settled(text_blocks(docs.select(
+        "doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))), "language-model")
+    size = blocks.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    found = settled(answers(lookups(blocks, size // SEGMENT_BYTES + 1)), "language-model")
+    total, known = found.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "known")]).first()
+    whole = total + known + 1
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        docs, right = _unpack(left["docs"][0]), right.sort_by("segment")
+        hashed, bounds = tokens(docs["text"])
+        count = _joined(right["counts"], np.int64)[np.unique(hashed, return_inverse=True)[1]]
+        keys, at = bigrams(hashed, bounds)
+        level = _joined(right["levels"], np.uint8)[np.unique(keys, return_inverse=True)[1]]
+        base = np.log10((count + 1.0) / whole)
+        before, after = count[at - 1], count[at]
+        pair = np.minimum(np.where(level > 1, 0.7 * np.exp2(level, dtype=float), level),
+                          np.minimum(before, after))
+        own = base.copy()
+        own[at] = np.log10((pair + PRIOR * (after + 1.0) / whole) / (before + PRIOR))
+        sums = [np.add.reduceat(x, bounds[:-1]) for x in ((count > 0).astype(np.int64), base, own)]
+        return pa.table({"doc_id": docs["doc_id"], "n_tokens": np.diff(bounds), "n_known": sums[0],
+                         "train_tokens": np.full(len(docs), total), "base_score": sums[1],
+                         "score": sums[2]})
+
+    return blocks.select("block", "docs").groupBy("block").cogroup(
+        found.select("block", "segment", "counts", "levels").groupBy("block")).applyInArrow(
+        run, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all documents; every seventh by hash is held out of training."""
-    docs = read_table(spark, folder, "documents")
     training = training_rows("doc_id", 7, 2)
-    scores = score(docs, fit(docs.where(training)))
-    return scores.withColumn("held_out", ~training)
+    return score(read_table(spark, folder, "documents"), training).withColumn("held_out", ~training)

@@ -24,10 +24,9 @@ def tokens(text):
 
 
 def test_base_score_is_exact(spark, odd_docs, no_docs, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 5)  # most words take the join
+    monkeypatch.setattr(language_model, "SEGMENT_BYTES", 1000)
     docs = odd_docs.unionByName(odd_docs.where("doc_id = 11"))
-    model = language_model.fit(docs.where("doc_id % 3 <> 0"))
-    found = language_model.score(docs, model).collect()
+    found = language_model.score(docs, F.col("doc_id") % 3 != 0).collect()
     assert len(found) == docs.count()
     texts = {r["doc_id"]: r["text"] for r in odd_docs.collect()}
     seen = Counter(t for r in docs.collect() if r["doc_id"] % 3 for t in tokens(r["text"]))
@@ -38,9 +37,8 @@ def test_base_score_is_exact(spark, odd_docs, no_docs, monkeypatch):
         assert (r["n_tokens"], r["n_known"]) == (len(own), sum(t in seen for t in own))
         assert r["train_tokens"] == total and r["base_score"] == pytest.approx(base)
         assert r["score"] <= 0
-    empty = language_model.fit(no_docs)
-    assert language_model.score(no_docs, empty).count() == 0
-    assert language_model.score(odd_docs, empty).count() == odd_docs.count()
+    assert language_model.score(no_docs, F.lit(True)).count() == 0
+    assert language_model.score(odd_docs, F.lit(False)).count() == odd_docs.count()
 
 
 def test_bigrams_help_on_held_out_texts(spark):
@@ -49,22 +47,21 @@ def test_bigrams_help_on_held_out_texts(spark):
     docs = spark.createDataFrame(
         [(i, " ".join(w for _ in range(40) for w in rng.choice(pairs))) for i in range(400)],
         "doc_id long, text string")
-    model = language_model.fit(docs.where("doc_id < 300"))
-    base, score = language_model.score(docs.where("doc_id >= 300"), model).agg(
+    base, score = language_model.score(docs, F.col("doc_id") < 300).where("doc_id >= 300").agg(
         F.sum("base_score"), F.sum("score")).first()
     assert score > base * 0.75
 
 
-@pytest.mark.parametrize("frequent, broadcast", [(500_000, 256), (3, 256), (3, 0), (500_000, 0)])
-def test_every_bigram_counts(spark, monkeypatch, frequent, broadcast):
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
-    monkeypatch.setattr(language_model, "BROADCAST_SEGMENTS", broadcast)
-    monkeypatch.setattr(language_model, "LOOKUP_ROWS", 50)
+@pytest.mark.parametrize("block, segment", [(1 << 24, 1 << 23), (1 << 24, 100), (1, 500), (300, 1 << 23)])
+def test_every_bigram_counts(spark, monkeypatch, block, segment):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block)
+    monkeypatch.setattr(language_model, "SEGMENT_BYTES", segment)
+    monkeypatch.setattr(language_model.W.blocks, "__defaults__", (min(block, 1 << 20),))
     rng = random.Random(2)
     words = [f"w{i}" for i in range(60)]
     texts = [" ".join(words[int(60 * rng.random() ** 3)] for _ in range(30)) for _ in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = language_model.score(docs, language_model.fit(docs.where("doc_id < 30"))).collect()
+    found = language_model.score(docs, F.col("doc_id") < 30).collect()
     single, double = Counter(), Counter()
     for text in texts[:30]:
         single.update(tokens(text))
@@ -85,10 +82,10 @@ def test_filter_reads_levels_back():
     rng = np.random.default_rng(0)
     keys = rng.integers(0, 1 << 63, 5000, dtype=np.uint64)
     levels = rng.integers(1, 12, 5000)
-    bits = np.frombuffer(language_model.filter_segment(keys, levels), np.uint8)
-    read = language_model.read_levels(bits, 1, keys)
+    bits = language_model.frequency_filter(keys, levels)
+    read = language_model.read_levels(bits, keys)
     assert (read >= levels).all() and (read > levels).mean() < 0.02
-    assert (language_model.read_levels(bits, 1, keys + np.uint64(1)) > 0).mean() < 0.02
+    assert (language_model.read_levels(bits, keys + np.uint64(1)) > 0).mean() < 0.02
 
 
 def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
