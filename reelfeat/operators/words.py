@@ -33,6 +33,22 @@ def word_count_by(lines: DataFrame, key: str, line: str = "line") -> DataFrame:
     return words.groupBy(key, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def keywords(lines: DataFrame, key: str, k: int = 10) -> DataFrame:
+    """(key, rank, word, count, sources, score): the ``k`` words that set each ``key`` apart.
+
+    The score of a word is its count times the logarithm of how few keys have it.  Ties go to the
+    smaller word (code points).
+    """
+    total = lines.agg(F.count_distinct(key)).first()[0]
+    counts = word_count_by(lines, key).where(F.col("word") != "")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("sources"))
+    score = F.round(F.col("count") * F.log((total + 1) / (F.col("sources") + 1)), 6)
+    best = Window.partitionBy(key).orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(key, "rank", "word", "count", "sources", "score"))
+
+
 def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     """(rank, word, count) of the ``n`` most frequent words, ties by word (code points).
 

@@ -12,6 +12,7 @@ from reelfeat.functions.ratings import is_valid_rating_row
 from reelfeat.functions.vectors import scalar_to_vector
 from reelfeat.operators import ratings as ops
 from reelfeat.operators.catalog import clean_catalogue
+from reelfeat.operators.charts import monthly_places
 from reelfeat.operators.encoders import MinMax, QuantileCuts, fit_exact_cuts, fit_min_max, \
     one_hot_ids
 from reelfeat.operators.joins import join_small
@@ -170,6 +171,17 @@ def latest_ratings_upsert(spark: SparkSession, folder: str, target: str | None =
     return ops.upsert_latest(spark, target, valid(spark, folder))
 
 
+def monthly_charts_job(spark: SparkSession, folder: str, k: int = 10,
+                       target: str | None = None) -> DataFrame:
+    """The ``k`` most-rated movies of every month with their place in the month before."""
+    titles = read_movies(spark, folder).select("movie_id", "title").dropDuplicates(["movie_id"])
+    top = monthly_places(valid(spark, folder)).where(F.col("rank") <= k)
+    out = target or new_run_dir(spark, "monthly_charts")
+    (top.join(titles, "movie_id", "left")
+     .select("month", "rank", "movie_id", "title", "rating_count", "previous_rank").write.parquet(out))
+    return spark.read.parquet(out)
+
+
 def ratings_ingest(spark: SparkSession, folder: str, fmt: str = "parquet",
                    target: str | None = None) -> DataFrame:
     """Read the feed with a declared schema, write clean and quarantined rows and a report.

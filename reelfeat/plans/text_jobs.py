@@ -39,6 +39,14 @@ def top_words(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     return ops.top_words(ops.word_count(read_text_lines(spark, folder)), n)
 
 
+def source_keywords_job(spark: SparkSession, folder: str, k: int = 10,
+                        target: str | None = None) -> DataFrame:
+    """The ``k`` words that best tell each source file from the others, written as a table."""
+    out = target or new_run_dir(spark, "source_keywords")
+    ops.keywords(read_text_lines(spark, folder), "source", k).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def word_count_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """(source, word, count): word counts within each source file."""
     return ops.word_count_by(read_text_lines(spark, folder), "source")

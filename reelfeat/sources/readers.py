@@ -60,11 +60,14 @@ def read_declared(spark: SparkSession, folder: str, name: str, schema: T.StructT
     """The table ``<name>.<fmt>`` below ``folder`` (parquet, json or csv) in its declared types.
 
     CSV columns are read as text and converted afterwards, so that a value which
-    does not convert becomes null and the rest of its row stays.
+    does not convert becomes null and the rest of its row stays.  An empty field is
+    null and a quoted empty field is the empty text.
     """
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
-        rows = scan_csv(spark, path, schemas.as_text(schema), escape='"', enforceSchema="false")
+        # The parser gives empty fields the null value, which must differ from the empty text.
+        rows = scan_csv(spark, path, schemas.as_text(schema), escape='"', enforceSchema="false",
+                        nullValue="\0")
         return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
     scans = {"parquet": scan_parquet, "json": scan_json}
     if fmt not in scans:
