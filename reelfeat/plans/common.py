@@ -17,3 +17,9 @@ def valid(spark: SparkSession, folder: str) -> DataFrame:
 def liked(spark: SparkSession, folder: str, min_rating: float = 3.5) -> DataFrame:
     """(user_id, ts, movie_id) of liked rows."""
     return liked_events(valid(spark, folder), min_rating)
+
+
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """``frame`` stored as Parquet and read from there."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)

@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 from reelfeat.functions.vectors import array_to_text
 from reelfeat.operators import embeddings as emb
 from reelfeat.operators import graph as g
+from reelfeat.operators import next_item
 from reelfeat.operators import sequences as seq
 from reelfeat.operators import walks as w
-from reelfeat.plans.common import liked
+from reelfeat.operators.clusters import cluster_directions, directions
+from reelfeat.plans.common import liked, written
 from reelfeat.plans.graph_jobs import liked_events
 from reelfeat.session import new_run_dir
 from reelfeat.sources.readers import read_embeddings, scan_csv
@@ -218,3 +220,47 @@ def similar_items(spark: SparkSession, folder: str, query: int | None = None,
 def similar_items_all(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Every usable embedding's ``k`` nearest other embeddings by cosine."""
     return emb.all_nearest_neighbours(read_embeddings(spark, folder), k)
+
+
+def item_clusters_job(spark: SparkSession, folder: str, k: int = 20,
+                      target: str | None = None) -> DataFrame:
+    """Items with similar embeddings in ``k`` clusters, to browse a catalogue by kind.
+
+    ``clusters`` goes below ``target``, by default a new folder, beside the passes that led to it.
+    """
+    run = target or new_run_dir(spark, "item_clusters")
+
+    found = cluster_directions(directions(read_embeddings(spark, folder)),
+                               lambda frame, name: written(frame, f"{run}/{name}"), k)
+    return written(found, f"{run}/clusters")
+
+
+def embedding_comparison_job(spark: SparkSession, folder: str, within: int = 10,
+                             target: str | None = None,
+                             partitions: int = WORD2VEC["partitions"]) -> DataFrame:
+    """Where Item2Vec, DeepWalk and popularity place the last movie each user liked, after the one before.
+
+    All three learn from histories without their last movie.  ``hit_rate`` is the share of a
+    method's cases with the movie among the first ``within``.  Vectors, ranks and the ``report``
+    of hit rates go below ``target``, by default a new folder.
+    """
+    run = target or new_run_dir(spark, "embedding_comparison")
+
+    events = liked_events(spark, folder)
+    cases, edges = next_item.without_last_step(written(seq.adjacent_pairs(events), f"{run}/pairs"))
+    cases = written(cases.where("src <> dst"), f"{run}/cases")
+    histories = written(seq.user_sequences(events).where("length > 1").select(
+        F.slice("sequence", 1, F.col("length") - 1).alias("sequence")), f"{run}/histories")
+    walks = w.random_walks(edges, f"{run}/walks", seed=DEFAULT_SEED)
+    params = dict(WORD2VEC, partitions=partitions, seed=DEFAULT_SEED)
+    ranks = [next_item.popularity_ranks(cases, emb.vocabulary_counts(histories, "sequence", 1))
+             .withColumn("method", F.lit("popularity"))]
+    for method, sentences, col in (("item2vec", histories, "sequence"), ("deepwalk", walks, "path")):
+        vectors = written(emb.item_vectors(emb.fit_word2vec(sentences, col, **params)), f"{run}/{method}_vectors")
+        ranks.append(next_item.cosine_ranks(cases, vectors).withColumn("method", F.lit(method)))
+    ranked = written(ranks[0].unionByName(ranks[1]).unionByName(ranks[2]), f"{run}/ranks")
+    hit = F.coalesce(F.col("target_rank") <= within, F.lit(False)).cast("double")
+    report = written(ranked.groupBy("method").agg(F.avg(hit).alias("hit_rate")), f"{run}/report")
+    return ranked.join(F.broadcast(report), "method").select(  # three rows
+        "method", "user_id", F.col("src").cast("long").alias("previous"),
+        F.col("dst").cast("long").alias("target"), "target_rank", "hit_rate")

@@ -79,6 +79,19 @@ def random_walk_step(spark: SparkSession, folder: str, copies: int = 10,
     return moved.join(walkers, ["walk_id", "node"]).select("node", "copy", "next")
 
 
+def random_walk_step_many(spark: SparkSession, folder: str, steps: int = 9, copies: int = 10,
+                          seed: int = DEFAULT_SEED, state_dir: str | None = None) -> DataFrame:
+    """``copies`` walkers on every movie of any sequence and where each stands after every step.
+
+    A walker without a way on stays.  The steps are kept below ``state_dir``, from which a
+    stopped run resumes.
+    """
+    events = liked_events(spark, folder)
+    nodes = events.select(F.col("movie_id").cast("string").alias("node")).distinct()
+    return w.walk_positions(g.edge_weights(seq.transition_pairs(events)), nodes,
+                            state_dir or new_run_dir(spark, "walk_positions"), steps, copies, seed)
+
+
 def random_walks(spark: SparkSession, folder: str, n: int = 20000, length: int = 10,
                  seed: int = DEFAULT_SEED, state_dir: str | None = None) -> DataFrame:
     """``n`` weighted walks of at most ``length`` movies; restartable from ``state_dir``."""

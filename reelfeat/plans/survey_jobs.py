@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfeat.operators import survey as ops
+from reelfeat.plans.common import written
 from reelfeat.session import new_run_dir
 from reelfeat.sources.readers import read_survey
 from reelfeat.sources.schemas import SURVEY_NUMERIC
@@ -141,3 +142,22 @@ def survey_classifier_job(spark: SparkSession, folder: str, fmt: str = "parquet"
     auc.coalesce(1).write.json(f"{run}/report")
     value = auc.first()["auc"]
     return scored.withColumn("auc", F.lit(value).cast("double"))
+
+
+def survey_model_selection_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Compare classifiers of any affair by five-fold cross-validation and keep the best one.
+
+    The chosen pipeline, fitted on all records, is saved as ``target``/model (by default below
+    a new folder), the figures of every model and fold as ``target``/folds.  Without both
+    labels no model can be fitted, and none is saved.
+    """
+    run = target or new_run_dir(spark, "survey_model_selection")
+    records = written(ops.with_folds(_clean(spark, folder)), f"{run}/records")
+    models = ops.candidate_classifiers()
+    results = ops.cross_validate(records, models).cache()
+    chosen, means = ops.best_model(results, list(models))
+    if records.select("label").distinct().count() == 2:
+        models[chosen].fit(records).save(f"{run}/model")
+    summary = spark.createDataFrame([(name, means[name], name == chosen) for name in models],
+                                    "model string, mean_auc double, chosen boolean")
+    return written(results.join(summary, "model"), f"{run}/folds")
