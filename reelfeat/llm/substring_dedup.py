@@ -108,17 +108,33 @@ def single_windows(rows: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     return by_document(rows, docs, "inner").mapInArrow(run, schema)
 
 
+def joined_by_key(found: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """``found`` with the row of ``table`` (keys, n, ...) for its key; n: how often ``found`` has the key.
+
+    A key with more than a thousandth of all rows is dealt to several tasks.
+    There are fewer than a thousand such keys, so they can be broadcast.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 1
+    table = table.withColumn("_parts", F.ceil(F.col("n") * 1000 / F.lit(total)))
+    hot = table.where("_parts > 1").select(*keys, "_parts")
+    dealt = found.join(F.broadcast(hot), keys, "left").withColumn("_part", F.coalesce(
+        F.pmod(F.xxhash64("doc_id", "start"), "_parts"), F.lit(0))).drop("_parts")
+    parts = table.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+    return dealt.join(parts.drop("_parts"), [*keys, "_part"]).drop("_part")
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS,
                      seed_words: int = SEED_WORDS) -> DataFrame:
     """Runs of windows whose words occurred before: (doc_id, start, windows)."""
     found = seeds(docs, window, seed_words)
-    again = found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    found = settled(found.join(again, "seed"), "substring-dedup")
+    again = settled(found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1"), "substring-dedup")
+    found = settled(joined_by_key(found, again, ["seed"]).drop("n"), "substring-dedup")
     place = F.struct("doc_id", "start")
     groups = settled(found.groupBy("seed", "span").agg(
         F.min(F.struct("doc_id", "start", "windows")).alias("first"), F.count("*").alias("n")),
         "substring-dedup")
-    later = (found.join(groups.where("n > 1").select("seed", "span", "first"), ["seed", "span"])
+    repeats = groups.where("n > 1").select("seed", "span", "n", "first")
+    later = (joined_by_key(found, repeats, ["seed", "span"])
              .where(place > F.struct("first.doc_id", "first.start"))
              .select("doc_id", "start", "windows"))
     several = (groups.groupBy("seed").agg(F.min("span").alias("a"), F.max("span").alias("b"))
