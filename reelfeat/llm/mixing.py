@@ -4,8 +4,9 @@ Every document of a source should appear ``target / size of the source`` times.
 Whole copies are given outright; the fractions are rounded in pairs: words of
 probability move between two documents, in the direction a fair draw picks,
 until one fraction is 0 or 1.  Each group of documents is left with one open
-fraction at most, and a reduction tree pairs these in turn, so that a source
-misses its target by less than one document.
+fraction at most, and a reduction tree pairs these in turn.  What rounding a
+source's last document adds or takes is made up by smaller ones of its group,
+so that small sources meet their targets too.
 """
 
 from __future__ import annotations
@@ -72,6 +73,22 @@ def pivot(fraction: np.ndarray, size: np.ndarray, draw: np.ndarray) -> np.ndarra
     return out
 
 
+def settle(part: np.ndarray, size: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Round what is still open, and let ``free`` documents make up for the words gained or lost.
+
+    From large to small, a document appears once more or once less if that
+    brings the sum closer to what it was.
+    """
+    out = np.round(part)
+    over = float(((out - part) * size).sum())
+    for i in np.flatnonzero(free & (part == out) & (size > 0)).tolist():
+        change = float(size[i]) if out[i] == 0 else -float(size[i])
+        if abs(over + change) < abs(over):
+            out[i] = 1 - out[i]
+            over += change
+    return out
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
         id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
         seed: int = 0) -> DataFrame:
@@ -101,7 +118,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     level = (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
              .withColumn("_hash", F.xxhash64(F.lit(seed), "doc_id"))
              .select(*names, F.floor(wanted).alias("whole"), (wanted - F.floor(wanted)).alias("part"),
-                     "_hash", F.pmod("_hash", "_groups").alias("_group")))
+                     "_hash", F.pmod("_hash", "_groups").alias("_group"), "_groups"))
     schema = level.schema
 
     def rounding(step: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -111,7 +128,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
             # Large documents first: the fraction left open then tends to be a small one's.
             rows = rows.sort_values(["size", "_hash", "doc_id"], ascending=False, kind="stable")
             draw = (words.mix(rows["_hash"].to_numpy().view(np.uint64), step) >> np.uint64(11)) / 2.0 ** 53
-            return rows.assign(part=pivot(rows["part"].to_numpy(), rows["size"].to_numpy(), draw))
+            before, size = rows["part"].to_numpy(), rows["size"].to_numpy()
+            part = pivot(before, size, draw)
+            if rows["_groups"].iat[0] <= 1:  # the source's last group
+                part = settle(part, size, (before > 0) & (before < 1))
+            return rows.assign(part=part)
 
         return round_group
 
@@ -124,8 +145,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
         done.append(level.where(~open_))
         if groups <= 1:
             break
-        level = level.where(open_).withColumn("_group", F.floor(F.col("_group") / GROUP_ROWS))
-    done.append(level.where(open_).withColumn("part", F.round("part")))  # one for a source
+        level = level.where(open_).withColumns({
+            "_group": F.floor(F.col("_group") / GROUP_ROWS), "_groups": F.ceil(F.col("_groups") / GROUP_ROWS)})
     out = done[0]
     for rows in done[1:]:
         out = out.unionByName(rows)

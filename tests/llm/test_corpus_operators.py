@@ -162,6 +162,19 @@ def test_repeated_passages_go(passages, odd_docs, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_a_seed_of_many_documents_is_split(spark):
+    """A passage that most documents share goes from all but the first, whatever else they hold."""
+    passage = " ".join(f"p{i}" for i in range(30))
+    docs = [(i, f"a{i} b{i} {passage} " + " ".join(f"c{i}x{j}" for j in range(i % 40))) for i in range(1500)]
+    found = rows(substring_dedup.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")))
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {i: 30 * (i > 0) for i in range(1500)}
+    table = spark.createDataFrame([(1, 5000), (2, 3)], "seed long, n long")
+    spots = spark.range(5003).selectExpr("id AS doc_id", "0 AS start", "IF(id < 5000, 1L, 2L) AS seed")
+    joined = substring_dedup.joined_by_key(spots, table, ["seed"])
+    assert joined.columns == ["seed", "doc_id", "start", "n"]
+    assert joined.count() == joined.distinct().count() == 5003
+
+
 def similar_groups(docs):
     sets = {}
     for doc_id, text in docs:
@@ -259,6 +272,24 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert mixing.mixed_copies(no_docs).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark, monkeypatch):
+    """A few large documents among small ones, in one group and over several levels of groups."""
+    rng = random.Random(3)
+    docs = [(i, "w " * (rng.randrange(300, 900) if i % 10 == 0 else rng.randrange(1, 30)), str(i % 5))
+            for i in range(400)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    for group_rows, most in ((1000, 3), (20, 450)):
+        monkeypatch.setattr(mixing, "GROUP_ROWS", group_rows)
+        found = rows(mixing.mix(table))
+        assert sorted(r["doc_id"] for r in found) == list(range(400))
+        taken = Counter()
+        for r in found:
+            assert r["copies"] in (0, 1, 2)
+            taken[r["source"], r["target"]] += r["copies"] * r["size"]
+        assert all(abs(n - target) <= most for (_, target), n in taken.items())
+        assert found == rows(mixing.mix(table.repartition(3)))
+
+
 def test_targets_reshare_what_full_sources_leave():
     assert mixing.target_sizes([10, 100, 100]) == [20.0, 295 / 3, 590 / 3]
     assert mixing.target_sizes([]) == [] and mixing.target_sizes([0, 4]) == [0.0, 6.0]
