@@ -88,10 +88,12 @@ def merge_latest(current: DataFrame | None, batch_valid: DataFrame) -> DataFrame
              .agg(F.max(F.struct("ts", "ingested_at", "value")).alias("best"),
                   F.min("ts").alias("first_ts"),
                   F.collect_set(F.struct("ts", "value")).alias("versions")))
-    if current is None:
-        return batch
-    both = current.unionByName(batch)
-    return (both.groupBy("user_id", "movie_id")
+    return batch if current is None else combined_states(current.unionByName(batch))
+
+
+def combined_states(states: DataFrame) -> DataFrame:
+    """One row for each (user, movie) from the states of any batches."""
+    return (states.groupBy("user_id", "movie_id")
             .agg(F.max("best").alias("best"),
                  F.min("first_ts").alias("first_ts"),
                  F.array_distinct(F.flatten(F.collect_list("versions"))).alias("versions")))
@@ -131,23 +133,18 @@ def feed_report(checked: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated"))
 
 
-def latest_version(spark: SparkSession, target: str) -> int:
-    """Number of the newest complete version of a keyed state table (0 = none)."""
-    done = [int(n[2:]) for n in durable.children(spark, target)
-            if n.startswith("v=") and durable.complete_attempt(spark, f"{target}/{n}")]
-    return max(done, default=0)
-
-
 def upsert_latest(spark: SparkSession, target: str, batch_valid: DataFrame) -> DataFrame:
     """Merge a batch of valid rows into the keyed latest-rating table at ``target``.
 
-    Each merge writes a new version next to the old one (readers of the old
-    version are never disturbed) and returns the current table.  Merging is
-    commutative and idempotent, so re-running a batch changes nothing.
+    A merge writes the batch's own keys only, next to the earlier batches
+    (whose readers are never disturbed), and returns the current table, which
+    one aggregate puts together.  Merging is commutative and idempotent, so
+    re-running a batch changes nothing.
     """
-    k = latest_version(spark, target)
-    current = (spark.read.parquet(durable.complete_attempt(spark, f"{target}/v={k:06d}"))
-               if k else None)
-    merged = merge_latest(current, batch_valid.select(*LATEST_STATE_COLUMNS))
-    path = durable.write_once(spark, f"{target}/v={k + 1:06d}", lambda: merged)
-    return latest_from_state(spark.read.parquet(path))
+    known = sorted(name for name in durable.children(spark, target) if name.startswith("v="))
+    number = int(known[-1].removeprefix("v=")) + 1 if known else 1
+    earlier = [path for name in known if (path := durable.complete_attempt(spark, f"{target}/{name}"))]
+    path = durable.write_once(spark, f"{target}/v={number:06d}",
+                              lambda: merge_latest(None, batch_valid.select(*LATEST_STATE_COLUMNS)))
+    states = spark.read.parquet(*earlier, path)
+    return latest_from_state(combined_states(states) if earlier else states)

@@ -200,6 +200,9 @@ def start_daily_counts(feed: DataFrame, out: str, checkpoint: str, delay: str =
 
     Rows whose rating time is older than the watermark (max ts seen minus
     ``delay``) are dropped; each (day, movie) count is appended once its day closes.
+    Spark moves the watermark between micro-batches and drops late rows from the
+    second one after it moved, so a late row counts as long as its day is open.
+    Days still open when the feed ends are not in ``out``; they follow in a later run.
     """
     use_rocksdb_state(feed.sparkSession)
     rows = (feed.where(R.is_valid_rating_row())

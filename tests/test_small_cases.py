@@ -207,6 +207,19 @@ def test_latest_merge_is_order_free(spark):
     assert [tuple(r) for r in s1] == [tuple(r) for r in s2] == [(1, 10, 2.0, 200, 50, 4)]
 
 
+def test_upsert_writes_the_batch_only(spark, scratch):
+    target = f"{scratch}/latest-table"
+    first = [(u, 10, "3.0", 100, T0) for u in range(50)]
+    later = [(7, 10, "4.5", 200, T0), (99, 10, "1.0", 300, T0)]
+    for batch in (first, later, later):  # the last one is delivered twice
+        table = ratings.upsert_latest(spark, target, ratings.valid_ratings(
+            spark.createDataFrame(batch, schemas.RATINGS)))
+    found = {r["user_id"]: tuple(r)[2:] for r in table.collect()}
+    assert table.count() == 51 and found[3] == (3.0, 100, 100, 1)
+    assert found[7] == (4.5, 200, 100, 2) and found[99] == (1.0, 300, 300, 1)
+    assert spark.read.parquet(f"{target}/v=000002/*").count() == 2
+
+
 def test_vectors_keep_empty_texts_in_csv(spark, scratch):
     rows = spark.createDataFrame([(1, [1.5, 2.0]), (2, [])], "vec_id long, embedding array<float>")
     folder = f"{scratch}/csv-tables"

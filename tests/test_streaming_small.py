@@ -85,3 +85,24 @@ def test_replayed_batches_count_once(spark):
         write_batch(spark.createDataFrame(rows, stream.EDGE_SCHEMA), target, batch_id)
     assert [tuple(r) for r in stream.transition_edges(spark, target).collect()] == [("a", "b", 2)]
     assert stream.word_counts(spark, f"{target}/absent").count() == 0
+
+
+def test_daily_counts_leave_out_late_rows_and_open_days(spark):
+    run, day = fresh_dir(), 86_400
+    noon = 19_000 * day + day // 2
+
+    def row(user, days, rating="4.0"):
+        return user, 10, rating, noon + days * day, T0
+
+    deliver(spark, f"{run}/feed", [
+        [row(1, 0), row(1, 0), row(2, 0), row(3, 0, "bad"), row(1, 4)],  # one delivered twice, one invalid
+        [row(4, 0), row(4, 3), row(5, 4), row(1, 9)],  # the first is late, but its day is still open
+        [row(7, 0), row(6, 9), row(6, 10)],  # the first is late for a closed day
+    ])
+    stream.run_until_done(stream.start_daily_counts(
+        rating_feed_stream(spark, f"{run}/feed"), f"{run}/daily", f"{run}/ckpt"))
+    first = dt.date(1970, 1, 1) + dt.timedelta(days=19_000)
+    rows = spark.read.schema("day date, movie_id bigint, ratings bigint").parquet(f"{run}/daily").collect()
+    assert {((r["day"] - first).days, r["movie_id"]): r["ratings"] for r in rows} == {
+        (0, 10): 3, (3, 10): 1, (4, 10): 2}
+    assert len(rows) == 3
