@@ -35,17 +35,16 @@ def gram_counts(block: W.Block, owner: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
     ``owner`` numbers the documents; those with equal numbers are counted together.
     """
-    padded = np.zeros(len(block.data) + block.size + 1, dtype=np.uint64)
+    padded = np.zeros(len(block.data) + block.size + 2, dtype=np.uint64)
     document = np.repeat(np.arange(block.size), np.diff(block.bounds))
     padded[np.arange(len(block.data)) + document + 1] = _LETTER[block.data]
     of = np.repeat(owner.astype(np.uint64), np.diff(block.bounds) + 1) << np.uint64(_GRAM_BITS)
     a, b, c = padded[:-2], padded[1:-1], padded[2:]
-    top = of[:len(a)]
     inner = b > 0
     keys = np.concatenate([
-        (top | b)[inner],
-        (top | np.uint64(1 << 24) | a << np.uint64(8) | b)[(a > 0) | inner],
-        (top | np.uint64(2 << 24) | a << np.uint64(16) | b << np.uint64(8) | c)[inner]])
+        (of | b)[inner],
+        (of | np.uint64(1 << 24) | a << np.uint64(8) | b)[(a > 0) | inner],
+        (of | np.uint64(2 << 24) | a << np.uint64(16) | b << np.uint64(8) | c)[inner]])
     keys, n = np.unique(keys, return_counts=True)
     return (keys >> np.uint64(_GRAM_BITS)).astype(np.int64), \
         (keys & np.uint64((1 << _GRAM_BITS) - 1)).astype(np.int64), n

@@ -88,6 +88,38 @@ def test_filter_reads_levels_back():
     assert (language_model.read_levels(bits, keys + np.uint64(1)) > 0).mean() < 0.02
 
 
+def ranked_grams(texts, size):
+    """The most frequent runs of one to three letters, 0 for a border, with their places."""
+    counts = Counter()
+    for text in texts:
+        x = [0, *[b if chr(b).isalpha() or b > 127 else 0 for b in re.sub(
+            "[A-Z]", lambda m: m[0].lower(), text or "").encode()], 0, 0]
+        for a, b, c in zip(x, x[1:], x[2:]):
+            counts.update([(1, b)] * (b > 0) + [(2, a, b)] * (a > 0 or b > 0) + [(3, a, b, c)] * (b > 0))
+    return {g: i for i, (g, _) in enumerate(sorted(counts.items(), key=lambda e: (-e[1], e[0]))[:size])}
+
+
+def test_out_of_place_distances_equal_brute_force(spark, monkeypatch):
+    """Made-up languages; blocks of one and of many texts give the same scores."""
+    rng, size = random.Random(4), 40
+    words = {lang: ["".join(rng.choice(letters) for _ in range(rng.randrange(1, 7))) for _ in range(30)]
+             for lang, letters in (("aa", "abcdeé"), ("bb", "cdefgh"), ("cc", "aeiouß"))}
+    texts = [(i, " ".join(rng.choice(words[lang]) for _ in range(rng.randrange(1, 30))), lang)
+             for i, lang in enumerate(rng.choice(sorted(words)) for _ in range(90))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string").coalesce(1)
+    profiles = {lang: ranked_grams([t for _, t, own in texts if own == lang], size) for lang in words}
+    for block_bytes in (1, 1 << 20):
+        monkeypatch.setattr(language_id.W.blocks, "__defaults__", (block_bytes,))
+        found = language_id.identify(docs, language_id.learn_profiles(docs, size), size=size).collect()
+        assert len(found) == len(texts)
+        for r in found:
+            own = ranked_grams([r["text"]], size)
+            off = {lang: sum(abs(profile[g] - i) if g in profile else size for g, i in own.items())
+                   for lang, profile in profiles.items()}
+            assert r["lang_pred"] == min(sorted(off), key=off.get)
+            assert r["score"] == pytest.approx(1 - min(off.values()) / size / len(own))
+
+
 def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     rng = random.Random(0)
     speech = {"en": "the of and to that with this have from they".split(),
