@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.ml.feature import MaxAbsScaler
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import functions as F
 
 from reelfeat.plans import embedding_jobs
@@ -196,6 +196,15 @@ def test_one_hot_ids_rejects_large(spark):
         encoders.one_hot_ids(big, ["id"])
 
 
+def test_one_hot_ids_of_any_width(spark):
+    widest = 2 ** 31 - 2
+    out, sizes = encoders.one_hot_ids(spark.createDataFrame([(3,), (widest,), (None,)], "id bigint"), ["id"])
+    assert sizes == {"id": widest + 1}
+    assert out.schema["id_vec"].metadata == {"ml_attr": {"num_attrs": widest + 1}}
+    assert {r["id"]: r["id_vec"] for r in out.collect()} == {
+        3: SparseVector(widest + 1, [3], [1.0]), widest: SparseVector(widest + 1, [widest], [1.0]), None: None}
+
+
 def test_latest_merge_is_order_free(spark):
     rows = [(1, 10, "3.0", 100, T0), (1, 10, "4.0", 200, T0), (1, 10, "2.0", 200, T0 + dt.timedelta(1)),
             (1, 10, "5.0", 50, T0)]
