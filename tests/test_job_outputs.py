@@ -118,3 +118,11 @@ def test_deepwalk_job_embeds_the_walked_movies(spark, sf0001, scratch):
     seen = walks.select(F.explode("path").alias("node")).groupBy("node").count().where("count >= 5")
     assert {r["movie_id"] for r in rows} == {r["node"] for r in seen.collect()}
     assert all(len(r["vector"]) == 10 for r in rows)
+
+
+def test_ratings_of_very_large_ids_are_one_hot_encoded(spark, scratch):
+    folder, widest = f"{scratch}/wide-ratings", 2 ** 31 - 2
+    spark.createDataFrame([(widest, 10, "4.0", 100, T0), (5, widest, "3.0", 200, T0)],
+                          schemas.RATINGS).write.parquet(f"{folder}/ratings.parquet")
+    assert sorted(tuple(r) for r in ratings_jobs.rating_id_one_hot_job(spark, folder).collect()) == [
+        (5, widest, 200, 5, widest + 1, widest, widest + 1), (widest, 10, 100, widest, widest + 1, 10, widest + 1)]
