@@ -126,3 +126,12 @@ def test_ratings_of_very_large_ids_are_one_hot_encoded(spark, scratch):
                           schemas.RATINGS).write.parquet(f"{folder}/ratings.parquet")
     assert sorted(tuple(r) for r in ratings_jobs.rating_id_one_hot_job(spark, folder).collect()) == [
         (5, widest, 200, 5, widest + 1, widest, widest + 1), (widest, 10, 100, widest, widest + 1, 10, widest + 1)]
+
+
+def test_vectors_of_very_large_movie_ids(spark, scratch):
+    folder, widest = f"{scratch}/wide-movies", 2 ** 31 - 2
+    spark.createDataFrame([(widest, "a", None), (7, "b", None)], schemas.MOVIES).write.parquet(
+        f"{folder}/movies.parquet")
+    found = {r["movie_id"]: r["vector"] for r in catalog_jobs.movie_id_vectors(spark, folder).collect()}
+    assert {i: (v.size, list(v.indices), list(v.values)) for i, v in found.items()} == {
+        i: (widest + 1, [i], [1.0]) for i in (7, widest)}
