@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelfeat.operators import embeddings, history, overlap, recommend
@@ -85,3 +86,17 @@ def test_user_vectors_are_means(spark, sf0001, scratch):
     assert [tuple(r) for r in embeddings.mean_vectors(events, vectors, 2).collect()] == [(1, 3, [2.0, 1.0])]
     found = embedding_jobs.user_embeddings_job(spark, sf0001, f"{scratch}/user-vectors", partitions=2)
     assert found.count() and all(len(r["vector"]) == 10 for r in found.collect())
+
+
+def test_pairs_are_counted_in_any_number_of_chunks(monkeypatch):
+    monkeypatch.setattr(overlap, "CHUNK_PAIRS", 3)
+    cells = [([7, 2, 9], []), ([2], [9, 7]), ([4], []), ([9, 2], []), ([5, 1], [3])]
+    batch = pa.RecordBatch.from_arrays([pa.array(side, pa.list_(pa.int64())) for side in zip(*cells)],
+                                       ["left", "right"])
+    chunks, found = 0, defaultdict(int)
+    for counted in overlap._count_pairs(iter([batch, batch])):
+        chunks += 1
+        for r in counted.to_pylist():
+            found[r["a"], r["b"]] += r["n"]
+    assert chunks > 2
+    assert found == {(2, 7): 4, (2, 9): 6, (7, 9): 2, (3, 5): 2, (1, 3): 2}
