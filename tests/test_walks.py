@@ -108,3 +108,13 @@ def test_walk_state_refuses_other_parameters_and_allows_longer_walks(spark, scra
     assert all(longer[i][:2] == short[i] and len(longer[i]) == 3 for i in short)
     with pytest.raises(ValueError, match="holds walks"):
         walks.random_walks(edges, state, n=6, length=2, seed=1)
+
+
+def test_few_walkers_go_to_the_blocks(spark):
+    edges = spark.createDataFrame([("1", "2", 3), ("1", "3", 1), ("2", "1", 5)], "src string, dst string, weight long")
+    walkers = spark.createDataFrame([(i, "123"[i % 3]) for i in range(60)], "walk_id long, node string")
+    blocks = walks.edge_blocks(edges)
+    shuffled, sent = (walks.sample_next_nodes(walkers, blocks, 1, 7, few=few) for few in (False, True))
+    assert sorted(map(str, shuffled.collect())) == sorted(map(str, sent.collect()))
+    hinted = [frame._jdf.queryExecution().analyzed().toString().count("ResolvedHint") for frame in (shuffled, sent)]
+    assert hinted == [0, 1]
