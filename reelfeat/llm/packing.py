@@ -15,6 +15,7 @@ import os
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ CAPACITY = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Fillings tried after the first complete plan before the search keeps its incumbent.
 SEARCH_STEPS = 4_000
+#: Deepest levels of the search that keep their list of fillings; it grows with the number of lengths.
+OPEN_LEVELS = 32
 
 Filling = tuple[int, ...]
 
@@ -180,24 +183,32 @@ def plan_sequences(counts: np.ndarray, capacity: int,
     bound, total = least_sequences(counts, capacity), int(counts @ np.arange(capacity + 1))
     incumbent = best_fit(counts, capacity)
     fewest = sum(times for _, times in incumbent)
-    # One entry for each choice on the way down: the counts and plan before it, fillings to try.
+    # One entry for each choice on the way down: the counts and plan before it, fillings to try
+    # and how many were tried.  A plan is its last filling behind the plan before that one.
     # The first way down is free: it takes the best filling each time and uses up a length.
-    stack, first = [(counts, [], 0, 0, None)], True
+    stack, first = [(counts, None, 0, 0, None, 0)], True
     while stack and fewest > bound and steps:
-        left, plan, used, waste, choices = stack.pop()
+        left, plan, used, waste, choices, tried = stack.pop()
         there = np.flatnonzero(left)
         if not len(there):
             if used < fewest:
-                incumbent, fewest = plan, used
+                incumbent, fewest = [], used
+                while plan:
+                    plan, last = plan
+                    incumbent.append(last)
+                incumbent.reverse()
             first = False
             continue
         if choices is None:
-            choices = fillings(left, int(there[-1]), capacity)
+            choices = islice(fillings(left, int(there[-1]), capacity), tried, None)
         steps -= not first
         filling = next(choices, ())
         if filling == ():
             continue
-        stack.append((left, plan, used, waste, choices))
+        stack.append((left, plan, used, waste, choices, tried + 1))
+        if len(stack) > OPEN_LEVELS:  # listed again if the search returns there
+            *level, _, done = stack[-OPEN_LEVELS - 1]
+            stack[-OPEN_LEVELS - 1] = (*level, None, done)
         if filling is None:
             continue
         times = min(int(left[x]) // filling.count(x) for x in set(filling))
@@ -210,10 +221,10 @@ def plan_sequences(counts: np.ndarray, capacity: int,
                 first = False
                 continue
             lost = waste + times * (capacity - sum(filling))
-        after = left.copy()
+        after = left[:there[-1] + 1].copy()
         for x in set(filling):
             after[x] -= times * filling.count(x)
-        stack.append((after, [*plan, (filling, times)], used + times, lost, None))
+        stack.append((after, (plan, (filling, times)), used + times, lost, None, 0))
     return incumbent
 
 

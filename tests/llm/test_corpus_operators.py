@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -100,6 +101,20 @@ def test_plans_hold_sequences_of_many_pieces():
     assert sum(np.bincount(f, minlength=2049) * t for f, t in plan).tolist() == short.tolist()
 
 
+def test_planning_many_lengths_takes_little_memory(monkeypatch):
+    counts = np.random.default_rng(3).integers(1, 200, 1025)
+    counts[0] = 0
+    tracemalloc.start()
+    packing.plan_sequences(counts, 1024)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12_000_000
+    some = [np.bincount(np.random.default_rng(k).integers(20, 101, 40), minlength=101) for k in range(20)]
+    plans = [packing.plan_sequences(c, 100) for c in some]
+    monkeypatch.setattr(packing, "OPEN_LEVELS", 1)  # fillings listed again give the same plans
+    assert [packing.plan_sequences(c, 100) for c in some] == plans
+
+
 def test_fillings_leave_out_only_dominated_ones():
     counts = np.bincount([9, 6, 5, 4, 3, 3, 2, 1], minlength=17)
     # 9 + 7: 6 + 1 and 5 + 2 and 4 + 3 are full; in the others one piece could replace several.
