@@ -183,13 +183,14 @@ def start_user_sequences(feed: DataFrame, sequences_target: str, edges_target: s
                          available_now: bool = True) -> StreamingQuery:
     """Maintain each user's (ts, movie)-ordered liked sequence and the transition edges.
 
-    The aggregation state keeps every user's liked events; a late row is
-    placed at its ts, not at the end.
+    The aggregation state keeps every user's distinct liked rows; a late row is
+    placed at its ts, not at the end.  A re-delivery equals a row of its user's
+    set, so the feed needs no de-duplication state of its own.
     """
     use_rocksdb_state(feed.sparkSession)
-    liked = valid_stream(feed).where(F.col("value") >= F.lit(min_rating))
+    liked = feed.where(R.is_valid_rating_row() & (R.rating_value("rating") >= F.lit(min_rating)))
     events = liked.groupBy("user_id").agg(
-        F.collect_list(F.struct("ts", "movie_id")).alias("events"))
+        F.collect_set(F.struct("ts", "movie_id", "rating", "ingested_at")).alias("events"))
     return _start(events, checkpoint, "update", available_now,
                   foreach_batch=sequence_and_edge_sink(sequences_target, edges_target))
 

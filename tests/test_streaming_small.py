@@ -52,6 +52,21 @@ def test_late_row_lands_mid_sequence_and_splits_edge(spark):
     assert edges == [("10", "20", 1), ("20", "30", 1)]
 
 
+def test_sequences_keep_one_state_and_count_redeliveries_once(spark):
+    run, row = fresh_dir(), (1, 10, "4.0", 100, T0)
+    deliver(spark, f"{run}/feed", [
+        [row, row, (1, 20, "4.0", 200, T0), (2, 10, "1.0", 100, T0)],
+        [row, (1, 20, "4.5", 200, T0)],  # delivered again; rated again in the same second
+    ])
+    query = stream.start_user_sequences(
+        rating_feed_stream(spark, f"{run}/feed"), f"{run}/seq", f"{run}/edges", f"{run}/ckpt")
+    stream.run_until_done(query)
+    assert [tuple(r) for r in stream.user_sequences(spark, f"{run}/seq").collect()] == [(1, ["10", "20", "20"], 3)]
+    edges = sorted(tuple(r) for r in stream.transition_edges(spark, f"{run}/edges").collect())
+    assert edges == [("10", "20", 1), ("20", "20", 1)]
+    assert len(query.lastProgress["stateOperators"]) == 1
+
+
 def test_latest_rating_ignores_older_late_row(spark):
     run = fresh_dir()
     deliver(spark, f"{run}/feed", [
