@@ -18,10 +18,15 @@ from reelfeat.operators.ratings import FEED_COLUMNS
 from reelfeat.streaming.batches import changes_to, has_batch, newest, read_batches, summed, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Write the changes of a batch instead of whole files, and don't look a key up just to count keys.
+ROCKSDB_SETTINGS = {"changelogCheckpointing.enabled": "true", "trackTotalNumberOfRows": "false"}
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session chose a provider already."""
+    """Use the RocksDB state store, set for large states, unless the session chose otherwise."""
+    for name, value in ROCKSDB_SETTINGS.items():
+        if spark.conf.get(f"spark.sql.streaming.stateStore.rocksdb.{name}", None) is None:
+            spark.conf.set(f"spark.sql.streaming.stateStore.rocksdb.{name}", value)
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
