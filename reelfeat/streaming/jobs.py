@@ -56,13 +56,26 @@ def valid_stream(feed: DataFrame) -> DataFrame:
             .withColumn("value", R.rating_value("rating")))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Parts that a new stream's state is kept in: two for each core, or fewer if the session shuffles to fewer."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+
+
 def _start(df: DataFrame, checkpoint: str, mode: str, available_now: bool, **sink):
+    """Start the stream.  Every part of the state is opened and committed in every batch, however
+    little it changes, so there are few of them; a checkpoint keeps the number it began with."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
-    if "foreach_batch" in sink:
-        return w.foreachBatch(sink["foreach_batch"]).start()
-    return w.format(sink.get("format", "parquet")).start(sink["path"])
+    conf, name = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, state_partitions(df.sparkSession))  # the stream copies the settings when it starts
+    try:
+        if "foreach_batch" in sink:
+            return w.foreachBatch(sink["foreach_batch"]).start()
+        return w.format(sink.get("format", "parquet")).start(sink["path"])
+    finally:
+        conf.set(name, before)
 
 
 CLEAN_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, ingested_at timestamp"

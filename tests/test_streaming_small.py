@@ -67,6 +67,22 @@ def test_sequences_keep_one_state_and_count_redeliveries_once(spark):
     assert len(query.lastProgress["stateOperators"]) == 1
 
 
+def test_state_has_few_parts_however_many_the_session_shuffles_to(spark):
+    run, name = fresh_dir(), "spark.sql.shuffle.partitions"
+    deliver(spark, f"{run}/feed", [[(1, 10, "4.0", 100, T0)]])
+    before = spark.conf.get(name)
+    spark.conf.set(name, 50)
+    try:
+        query = stream.start_user_sequences(
+            rating_feed_stream(spark, f"{run}/feed"), f"{run}/seq", f"{run}/edges", f"{run}/ckpt")
+        stream.run_until_done(query)
+        assert spark.conf.get(name) == "50"
+    finally:
+        spark.conf.set(name, before)
+    state, = query.lastProgress["stateOperators"]
+    assert state["numShufflePartitions"] == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_latest_rating_ignores_older_late_row(spark):
     run = fresh_dir()
     deliver(spark, f"{run}/feed", [
