@@ -113,20 +113,25 @@ def start_ratings_ingest(feed: DataFrame, out: str, quarantine: str, checkpoint:
 
 def start_latest_ratings(feed: DataFrame, target: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Write each (user, movie)'s latest valid rating to ``target`` whenever it changes.
+    """Keep each (user, movie)'s latest valid rating in ``target``, whenever it is rated.
 
-    The state holds the running max of (ts, ingested_at, value), so a late row
-    older than the current one never replaces it; de-duplication is not needed
-    because the max is idempotent.
+    A batch adds its own latest rating of each pair, and readers take the latest of
+    these by (ts, ingested_at, value).  A late row older than the current one thus never
+    replaces it.  The table is all the state there is, so a batch costs what it brings.
     """
-    use_rocksdb_state(feed.sparkSession)
     rows = feed.where(R.is_valid_rating_row()).withColumn("value", R.rating_value("rating"))
-    latest = (rows.groupBy("user_id", "movie_id")
-              .agg(F.max(F.struct("ts", "ingested_at", "value")).alias("best"))
-              .select("user_id", "movie_id", F.col("best.value").alias("rating"),
-                      F.col("best.ts").alias("rated_at")))
-    return _start(latest, checkpoint, "update", available_now,
-                  foreach_batch=changes_to(target))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch(latest_of(batch), target, batch_id)
+
+    return _start(rows.select("user_id", "movie_id", "ts", "ingested_at", "value"), checkpoint, "append",
+                  available_now, foreach_batch=apply)
+
+
+def latest_of(ratings: DataFrame) -> DataFrame:
+    """Each (user, movie)'s row with the greatest (ts, ingested_at, value)."""
+    best = ratings.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "ingested_at", "value")).alias("best"))
+    return best.select("user_id", "movie_id", "best.*")
 
 
 def start_item_rating_stats(feed: DataFrame, target: str, checkpoint: str,
@@ -150,7 +155,7 @@ def start_word_count(lines: DataFrame, target: str, checkpoint: str,
                   foreach_batch=changes_to(target))
 
 
-LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
+LATEST_SCHEMA = "user_id bigint, movie_id bigint, ts bigint, ingested_at timestamp, value double"
 STATS_SCHEMA = "movie_id bigint, rating_count bigint, avg_rating double, var_rating double"
 COUNT_SCHEMA = "word string, count bigint"
 SEQUENCE_SCHEMA = "user_id bigint, sequence array<string>, length int"
@@ -236,7 +241,8 @@ def start_daily_counts(feed: DataFrame, out: str, checkpoint: str, delay: str =
 
 def latest_ratings(spark: SparkSession, target: str) -> DataFrame:
     """The table that :func:`start_latest_ratings` keeps."""
-    return newest(read_batches(spark, target, LATEST_SCHEMA), ["user_id", "movie_id"])
+    return latest_of(read_batches(spark, target, LATEST_SCHEMA)).select(
+        "user_id", "movie_id", F.col("value").alias("rating"), F.col("ts").alias("rated_at"))
 
 
 def item_rating_stats(spark: SparkSession, target: str) -> DataFrame:

@@ -137,3 +137,16 @@ def test_daily_counts_leave_out_late_rows_and_open_days(spark):
     assert {((r["day"] - first).days, r["movie_id"]): r["ratings"] for r in rows} == {
         (0, 10): 3, (3, 10): 1, (4, 10): 2}
     assert len(rows) == 3
+
+
+def test_latest_ratings_need_no_state_besides_their_table(spark):
+    run, hour = fresh_dir(), dt.timedelta(hours=1)
+    deliver(spark, f"{run}/feed", [
+        [(1, 10, "4.0", 500, T0 + 2 * hour), (2, 10, "1.0", 500, T0)],
+        [(1, 10, "5.0", 500, T0 + hour), (2, 10, "3.0", 500, T0)],  # the same second: later arrival, then value
+    ])
+    query = stream.start_latest_ratings(rating_feed_stream(spark, f"{run}/feed"), f"{run}/latest", f"{run}/ckpt")
+    stream.run_until_done(query)
+    rows = sorted(tuple(r) for r in stream.latest_ratings(spark, f"{run}/latest").collect())
+    assert rows == [(1, 10, 4.0, 500), (2, 10, 3.0, 500)]
+    assert not query.lastProgress["stateOperators"]
