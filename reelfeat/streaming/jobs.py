@@ -8,6 +8,8 @@ memory spills to local disk and is checkpointed with the query.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,11 +45,21 @@ def distinct_feed(feed: DataFrame) -> DataFrame:
     return feed.select(*FEED_COLUMNS).dropDuplicates(FEED_COLUMNS)
 
 
-def distinct_typed_feed(feed: DataFrame) -> DataFrame:
-    """Like :func:`distinct_feed`, but valid ratings of one value are equal however typed."""
-    typed = F.when(R.is_valid_rating_row(), R.rating_value("rating").cast("string"))
-    return (feed.select(*FEED_COLUMNS, F.coalesce(typed, "rating").alias("_rating"))
-            .dropDuplicates([*(c for c in FEED_COLUMNS if c != "rating"), "_rating"]).drop("_rating"))
+def new_rows(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Distinct ``rows`` that ``earlier`` lacks; nulls are equal.
+
+    Equal rows arrived at the same ``ingested_at``, so of ``earlier`` only the span of that time
+    that ``rows`` cover is read, which is little when a feed comes in about that order.
+    """
+    micros = F.unix_micros("ingested_at")
+    low, high, unknown = rows.agg(F.min(micros), F.max(micros), F.count_if(micros.isNull())).first()
+    span = F.lit(False) if low is None else F.col("ingested_at").between(
+        *(F.timestamp_micros(F.lit(x)) for x in (low, high)))
+    if unknown:
+        span = span | F.col("ingested_at").isNull()
+    old = earlier.where(span).select(*[F.col(c).alias(f"_{c}") for c in rows.columns])
+    same = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns])
+    return rows.distinct().join(old, same, "left_anti")
 
 
 def valid_stream(feed: DataFrame) -> DataFrame:
@@ -79,21 +91,19 @@ def _start(df: DataFrame, checkpoint: str, mode: str, available_now: bool, **sin
 
 
 CLEAN_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, ingested_at timestamp"
+REJECTED_SCHEMA = "user_id bigint, movie_id bigint, rating string, ts bigint, ingested_at timestamp, reason string"
 
 
 def start_ratings_ingest(feed: DataFrame, out: str, quarantine: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Append clean typed rows to ``out`` and rejected rows (with reason) to ``quarantine``.
 
-    One query de-duplicates the feed, so the de-duplication state and the
-    input are held and read once for both outputs.  Each micro-batch appends
-    both its parts as write-once folders named by its id (read them with
-    :func:`reelfeat.streaming.batches.read_batches`); a batch replayed after
-    a restart adds nothing twice.  Rows late in rating time are kept whatever
-    their delay.
+    Each micro-batch appends what is new in both its parts as write-once folders named
+    by its id (read them with :func:`reelfeat.streaming.batches.read_batches`); a batch
+    replayed after a restart adds nothing twice.  Re-deliveries are found in these
+    folders, so there is no other record of the rows seen.  Valid ratings of one value are
+    equal however typed.  Rows late in rating time are kept whatever their delay.
     """
-    use_rocksdb_state(feed.sparkSession)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if has_batch(spark, out, batch_id) and has_batch(spark, quarantine, batch_id):
@@ -103,12 +113,12 @@ def start_ratings_ingest(feed: DataFrame, out: str, quarantine: str, checkpoint:
             "user_id", "movie_id", R.rating_value("rating").alias("rating"), "ts", "ingested_at")
         rejected = (rows.withColumn("reason", R.rejection_reason())
                     .where(F.col("reason").isNotNull()))
-        write_batch(clean, out, batch_id)
-        write_batch(rejected, quarantine, batch_id)
+        for part, target, schema in ((clean, out, CLEAN_SCHEMA), (rejected, quarantine, REJECTED_SCHEMA)):
+            earlier = read_batches(spark, target, schema, before=batch_id)
+            write_batch(new_rows(part, earlier), target, batch_id)
         rows.unpersist()
 
-    return _start(distinct_typed_feed(feed), checkpoint, "append", available_now,
-                  foreach_batch=apply)
+    return _start(feed.select(*FEED_COLUMNS), checkpoint, "append", available_now, foreach_batch=apply)
 
 
 def start_latest_ratings(feed: DataFrame, target: str, checkpoint: str,

@@ -150,3 +150,16 @@ def test_latest_ratings_need_no_state_besides_their_table(spark):
     rows = sorted(tuple(r) for r in stream.latest_ratings(spark, f"{run}/latest").collect())
     assert rows == [(1, 10, 4.0, 500), (2, 10, 3.0, 500)]
     assert not query.lastProgress["stateOperators"]
+
+
+def test_ingest_finds_redeliveries_in_its_own_tables(spark):
+    run = fresh_dir()
+    nameless, dateless = (1, None, None, None, T0), (1, 10, "4.0", 100, None)
+    deliver(spark, f"{run}/feed", [[nameless, dateless], [(2, 10, "4.0", 100, T0 + dt.timedelta(days=9))],
+                                   [nameless, dateless, nameless]])
+    query = stream.start_ratings_ingest(
+        rating_feed_stream(spark, f"{run}/feed"), f"{run}/clean", f"{run}/quarantine", f"{run}/ckpt")
+    stream.run_until_done(query)
+    assert sorted(r["user_id"] for r in stream.clean_ratings(spark, f"{run}/clean").collect()) == [1, 2]
+    assert read_batches(spark, f"{run}/quarantine", stream.REJECTED_SCHEMA).count() == 1
+    assert not query.lastProgress["stateOperators"]
