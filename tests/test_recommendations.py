@@ -100,3 +100,12 @@ def test_pairs_are_counted_in_any_number_of_chunks(monkeypatch):
             found[r["a"], r["b"]] += r["n"]
     assert chunks > 2
     assert found == {(2, 7): 4, (2, 9): 6, (7, 9): 2, (3, 5): 2, (1, 3): 2}
+
+
+def test_a_block_hands_on_few_scores_besides_the_best():
+    scores = np.random.default_rng(3).normal(size=(20, 5000))
+    scores[0, 5:] = -np.inf  # a user with five movies left
+    least = recommend.least_of_best(scores, 10)
+    assert (least <= np.sort(scores, axis=1)[:, -10]).all()
+    kept = (scores >= least[:, None])[1:].sum(axis=1)
+    assert (kept >= 10).all() and kept.max() < 20
