@@ -62,6 +62,19 @@ def test_clusters_of_no_vectors(spark):
     assert clusters.cluster_directions(clusters.directions(table), writer()).collect() == []
 
 
+def test_vectors_are_written_once_however_many_passes(spark):
+    write, written = writer(), []
+
+    def noted(frame, name):
+        written.append(name)
+        return write(frame, name)
+
+    table = spark.createDataFrame([(i, [float(i % 7), 1.0, float(i % 3)]) for i in range(60)],
+                                  "vec_id long, embedding array<double>")
+    assert clusters.cluster_directions(clusters.directions(table), noted, k=4).count() == 60
+    assert written == ["units"]
+
+
 def test_item_clusters_settle(spark, sf001):
     usable = clusters.directions(embedding_jobs.read_embeddings(spark, sf001)).collect()
     rows = embedding_jobs.item_clusters_job(spark, sf001).collect()
