@@ -2,36 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _as_text(field: T.StructField):
-    column = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        column = column + F.lit(0.0)  # 0 and -0 are one value
-    return column.cast("string")
-
-
 def column_profile(table: DataFrame) -> DataFrame:
     """(column, rows, nulls, distinct_values, characters) for each column of ``table``.
 
     ``characters`` counts the code points of string columns and is null for other types.
     Equal values are folded in the tasks first, so a frequent value is no hot spot.
-    An empty table gives zeros.
+    Each column is read and folded alone, in its own type, so a task holds the values of
+    one column at a time.  An empty table gives zeros.
     """
-    texts = [f.name for f in table.schema if isinstance(f.dataType, T.StringType)]
-    values = table.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column"), _as_text(f).alias("value")) for f in table.schema
-    ])).alias("v")).select("v.*")
-    # One row of no weight for each column keeps the columns of an empty table.
-    none = table.sparkSession.createDataFrame([(c, None, 0) for c in table.columns],
-                                              "column string, value string, n long")
-    counts = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).unionByName(none)
-    length = F.coalesce(F.length("value"), F.lit(0)) * F.col("n")
-    return counts.groupBy("column").agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.count("value").alias("distinct_values"),
-        F.sum(F.when(F.col("column").isin(texts), length)).alias("characters"))
+    def profile(field: T.StructField) -> DataFrame:
+        counts = table.select(F.col(f"`{field.name}`").alias("value")).groupBy("value").agg(
+            F.count(F.lit(1)).alias("n"))
+        characters = (F.coalesce(F.sum(F.length("value") * F.col("n")), F.lit(0))
+                      if isinstance(field.dataType, T.StringType) else F.lit(None).cast("long"))
+        return counts.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"), characters.alias("characters"),
+        ).select(F.lit(field.name).alias("column"), "*")
+
+    return reduce(DataFrame.unionByName, [profile(field) for field in table.schema])

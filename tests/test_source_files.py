@@ -49,6 +49,14 @@ def test_profile_of_an_empty_table_and_of_signed_zeros(spark):
         ("a b", 0, 0, 0, None), ("value", 0, 0, 0, 0)}
 
 
+def test_profile_reads_each_column_alone(spark):
+    rows = spark.createDataFrame([(1, "x", 2.5), (1, None, 2.5)], "a long, b string, c double")
+    profile = column_profile(rows)
+    assert "Generate" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in profile.collect()} == {
+        ("a", 2, 0, 1, None), ("b", 2, 1, 1, 1), ("c", 2, 0, 1, None)}
+
+
 def test_places_look_back_one_calendar_month_only(spark):
     january, february, april = 0, 31 * 86_400, 90 * 86_400
     rows = spark.createDataFrame([(1, january), (1, january), (2, january), (2, february), (1, april), (3, -1)],
