@@ -1,8 +1,8 @@
 """What was known before a moment: running totals of a key's earlier rows.
 
-Rows are first added up for each (key, moment).  Running totals then go over the
-moments of one day and over the days of a key, so that no window holds more than
-the 86,400 seconds of a day, however many rows a key has.
+Running totals go over the rows of one span of time and over the spans of a key,
+so that no window holds more than a span, however many rows a key has.  Rows stay
+where their span is, so each key costs one shuffle of them.
 """
 
 from __future__ import annotations
@@ -11,24 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY = 86_400
-
-
-def totals_before(rows: DataFrame, key: str, ts: str = "ts", value: str = "value") -> DataFrame:
-    """(key, ts, count, total): the key's rows with a strictly smaller ``ts``, for each of its ``ts``."""
-    moments = (rows.groupBy(key, ts).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("s"))
-               .withColumn("day", F.floor(F.col(ts) / DAY)))
-
-    def earlier(column: str, window) -> F.Column:
-        return F.coalesce(F.sum(column).over(window), F.lit(0))
-
-    days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before_day = (moments.groupBy(key, "day").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-                  .select(key, "day", earlier("n", days).alias("day_n"), earlier("s", days).alias("day_s")))
-    within = Window.partitionBy(key, "day").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
-    return (moments.withColumns({"n": earlier("n", within), "s": earlier("s", within)})
-            .join(before_day, [key, "day"])
-            .select(key, ts, (F.col("n") + F.col("day_n")).alias("count"),
-                    (F.col("s") + F.col("day_s")).alias("total")))
+#: Seconds of a span: few keys have many rows in one, and most have far fewer spans than rows.
+SPAN = 30 * DAY
 
 
 def with_history(rows: DataFrame, keys: dict[str, str], ts: str = "ts",
@@ -36,10 +20,22 @@ def with_history(rows: DataFrame, keys: dict[str, str], ts: str = "ts",
     """Add ``<name>_count`` and ``<name>_avg`` of earlier rows for each ``{column: name}``.
 
     Rows of the same moment never see each other.  The mean over no rows is null.
+    Rows without a key or moment are left out.
     """
+    def earlier(column: F.Column, window) -> F.Column:
+        return F.coalesce(column.over(window), F.lit(0))
+
+    rows = rows.withColumn("_span", F.floor(F.col(ts) / SPAN))
+    found = rows
     for key, name in keys.items():
-        found = totals_before(rows.select(*keys, ts, value), key, ts, value)
-        rows = (rows.join(found, [key, ts])
-                .withColumn(f"{name}_avg", F.when(F.col("count") > 0, F.col("total") / F.col("count")))
-                .withColumnRenamed("count", f"{name}_count").drop("total"))
-    return rows
+        spans = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+        before = rows.groupBy(key, "_span").agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("s")).select(
+            key, "_span", earlier(F.sum("n"), spans).alias("_n"), earlier(F.sum("s"), spans).alias("_s"))
+        within = Window.partitionBy(key, "_span").orderBy(ts).rangeBetween(Window.unboundedPreceding, -1)
+        count, total = F.col("_count") + F.col("_n"), F.col("_total") + F.col("_s")
+        found = (found.withColumns({"_count": earlier(F.count(F.lit(1)), within),
+                                    "_total": earlier(F.sum(value), within)})
+                 .join(before, [key, "_span"])
+                 .withColumns({f"{name}_count": count, f"{name}_avg": F.when(count > 0, total / count)})
+                 .drop("_count", "_total", "_n", "_s"))
+    return found.drop("_span")
